@@ -1,0 +1,53 @@
+"""A pair table kept up to date by merging batches of judgments.
+
+The table is a function of the set of judgments merged so far, which is kept
+as a log with one row per id. Merging a batch appends its new ids to the log
+and rebuilds the pair table from it, so a repeated batch, or batches in any
+order, give the same table. Each merge writes a new numbered version of the
+log; readers take the newest completely written version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from searchmatch.operators.judgments import JUDGMENT_LOG_COLUMNS, latest_per_pair, merge_judgment_log
+from searchmatch.plans.workspace import Workspace
+
+
+class PairTable:
+    """Latest judgment per (product_uid, search_term), merged batch by batch."""
+
+    def __init__(self, workspace: Workspace, name: str):
+        self.ws = workspace
+        self.name = name
+
+    def _version_name(self, n: int) -> str:
+        return f"{self.name}/log/v{n:06d}"
+
+    def latest_version(self) -> int:
+        n = 0
+        while self.ws.is_complete(self._version_name(n + 1)):
+            n += 1
+        return n
+
+    def log(self) -> DataFrame | None:
+        n = self.latest_version()
+        if n == 0:
+            return None
+        return self.ws.spark.read.parquet(self.ws.path(self._version_name(n)))
+
+    def upsert(self, batch: DataFrame) -> DataFrame:
+        """Merge usable judgments in ``batch`` and return the pair table."""
+        current = self.log()
+        merged = merge_judgment_log(current, batch.select(*JUDGMENT_LOG_COLUMNS))
+        staging = self.ws.staging_path(self.name)
+        merged.write.parquet(staging)
+        self.ws.publish(staging, self._version_name(self.latest_version() + 1))
+        return self.table()
+
+    def table(self) -> DataFrame:
+        log = self.log()
+        if log is None:
+            raise ValueError(f"{self.name} has no merged judgments yet")
+        return latest_per_pair(log)
