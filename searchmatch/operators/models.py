@@ -8,6 +8,8 @@ tables.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans, LDA
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -113,25 +115,40 @@ def fold_of(id_col: Column, folds: int = 3, seed: int = FOLD_SEED) -> Column:
     return F.pmod(unit_hash(id_col, seed), F.lit(folds)).cast("int")
 
 
-def ridge(reg_param: float = 0.1, num_features: int = 16) -> LinearRegression:
-    """Ridge regression on standardized features; exact normal equations when narrow."""
-    solver = "normal" if num_features <= 4096 else "l-bfgs"
+def ridge(reg_param: float = 0.1, num_features: int = 16, n_rows: int | None = None) -> LinearRegression:
+    """Ridge regression on standardized features and label.
+
+    The penalty is ``reg_param / (2 s_y) * sum((b_j s_j)^2)`` with sample
+    standard deviations. Narrow inputs use the exact normal equations, which
+    are one pass over the data; that solver standardizes with population
+    deviations, so the penalty is rescaled by sqrt((n - 1) / n) to give the
+    same minimiser. Wide inputs use L-BFGS with a tight tolerance.
+    """
+    if num_features <= 4096 and n_rows is not None and n_rows > 1:
+        return LinearRegression(
+            featuresCol="features",
+            labelCol="label",
+            solver="normal",
+            regParam=reg_param / math.sqrt((n_rows - 1) / n_rows),
+            elasticNetParam=0.0,
+            standardization=True,
+        )
     return LinearRegression(
         featuresCol="features",
         labelCol="label",
-        solver=solver,
+        solver="l-bfgs",
         regParam=reg_param,
         elasticNetParam=0.0,
         standardization=True,
-        maxIter=100,
-        tol=1e-6,
+        maxIter=1000,
+        tol=1e-10,
     )
 
 
-def regressor(name: str, num_features: int = 16, seed: int = MODEL_SEED):
+def regressor(name: str, num_features: int = 16, seed: int = MODEL_SEED, n_rows: int | None = None):
     """The four regressors of the sweep with the original settings."""
     if name == "linear":
-        return ridge(0.1, num_features)
+        return ridge(0.1, num_features, n_rows)
     if name == "tree":
         return DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=5, maxBins=32, seed=seed)
     if name == "forest":

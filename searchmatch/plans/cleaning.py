@@ -72,3 +72,92 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     c = corpus_for(spark, data_dir)
     with_pairs = c.labels.join(c.descriptions.select("product_uid").distinct(), "product_uid", "left_semi")
     return with_pairs.select("id", split_side(F.col("id")).alias("split"))
+
+
+# Reference SQL (DuckDB dialect) over views named like the input tables. Tests
+# run each statement and compare its rows with the matching job above.
+
+_USABLE = r"""
+    WITH one AS (
+        SELECT * FROM judgments QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1
+    ), parsed AS (
+        SELECT *,
+               regexp_replace(relevance, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS trimmed
+        FROM one
+    ), labelled AS (
+        SELECT *,
+               CASE WHEN regexp_matches(trimmed, '^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$')
+                    THEN CAST(trimmed AS DOUBLE) END AS label
+        FROM parsed
+    )
+"""
+
+JUDGMENT_LABELS_SQL = _USABLE + """
+    SELECT id, product_uid, label, CASE WHEN label >= 2 THEN 1.0 ELSE 0.0 END AS relevant
+    FROM labelled WHERE label IS NOT NULL
+"""
+
+JUDGMENT_QUARANTINE_SQL = _USABLE + """
+    SELECT id, product_uid, relevance,
+           CASE WHEN relevance IS NULL THEN 'missing' ELSE 'unparseable' END AS reason
+    FROM labelled WHERE label IS NULL
+"""
+
+LABEL_DISTRIBUTION_SQL = _USABLE + """
+    SELECT label, count(*) AS n_judgments,
+           count(*) / sum(count(*)) OVER () AS share
+    FROM labelled WHERE label IS NOT NULL GROUP BY label
+"""
+
+PRODUCT_JUDGMENT_STATS_SQL = _USABLE + """
+    SELECT l.product_uid, count(*) AS n_judgments, count(DISTINCT search_term) AS n_searches,
+           avg(label) AS mean_label, avg(CASE WHEN label >= 2 THEN 1.0 ELSE 0.0 END) AS share_relevant,
+           bool_or(d.product_uid IS NOT NULL) AS has_description
+    FROM labelled l
+    LEFT JOIN (SELECT DISTINCT product_uid FROM descriptions) d ON l.product_uid = d.product_uid
+    WHERE label IS NOT NULL GROUP BY l.product_uid
+"""
+
+LATEST_JUDGMENTS_SQL = _USABLE + """
+    SELECT product_uid, search_term,
+           arg_max(id, (judged_at, id)) AS id,
+           arg_max(label, (judged_at, id)) AS label,
+           max(judged_at) AS judged_at,
+           count(DISTINCT id) AS n_judgments
+    FROM labelled WHERE label IS NOT NULL GROUP BY product_uid, search_term
+"""
+
+ATTRIBUTE_DOCUMENTS_SQL = """
+    SELECT product_uid,
+           array_to_string(list_sort(list_distinct(list(name))), ' ') || ' ' ||
+           array_to_string(list_sort(list_distinct(list(value))), ' ') AS attributes
+    FROM product_attributes WHERE product_uid IS NOT NULL GROUP BY product_uid
+"""
+
+DESCRIPTION_DUPLICATES_SQL = """
+    SELECT product_uid, count(*) AS n_rows,
+           count(DISTINCT product_description) + max(CASE WHEN product_description IS NULL THEN 1 ELSE 0 END)
+               AS n_texts
+    FROM descriptions GROUP BY product_uid HAVING count(*) >= 2
+"""
+
+ORPHAN_JUDGMENTS_SQL = _USABLE + """
+    SELECT id, product_uid FROM labelled
+    WHERE label IS NOT NULL AND product_uid NOT IN (SELECT product_uid FROM descriptions)
+"""
+
+JOINED_PAIRS_SQL = _USABLE + """, docs AS (""" + ATTRIBUTE_DOCUMENTS_SQL + """)
+    SELECT l.id, l.product_uid, l.label, d.product_description, a.attributes
+    FROM labelled l
+    JOIN descriptions d ON l.product_uid = d.product_uid
+    LEFT JOIN docs a ON l.product_uid = a.product_uid
+    WHERE l.label IS NOT NULL
+"""
+
+TRAIN_TEST_SPLIT_SQL = _USABLE + """
+    SELECT id,
+           CASE WHEN CAST(('0x' || substr(md5(CAST(id AS VARCHAR) || ':12345'), 1, 8)) AS UBIGINT)
+                     / 4294967296.0 < 0.6 THEN 'train' ELSE 'test' END AS split
+    FROM labelled
+    WHERE label IS NOT NULL AND product_uid IN (SELECT product_uid FROM descriptions)
+"""

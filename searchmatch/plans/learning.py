@@ -10,8 +10,6 @@ from searchmatch.operators import evaluation, models, weighting
 from searchmatch.operators.models import assemble, feature_set, fold_of, set_width, split_side
 from searchmatch.plans.corpus import corpus_for
 
-_PAIR_OUT = "id bigint, product_uid bigint, label double, prediction double"
-
 
 def _features(spark, data_dir, set_id: int = 20) -> DataFrame:
     ft = corpus_for(spark, data_dir).feature_table
@@ -25,7 +23,8 @@ def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _regression(spark, data_dir, name: str) -> DataFrame:
     train, test = _split(_features(spark, data_dir, 20))
-    model = models.regressor(name, 16).fit(train)
+    n_train = train.count() if name == "linear" else None
+    model = models.regressor(name, 16, n_rows=n_train).fit(train)
     return model.transform(test).select("id", "product_uid", "label", "prediction")
 
 
@@ -59,7 +58,7 @@ def regression_sweep(spark: SparkSession, data_dir: str, model: str = "linear")
             train = data.where(F.col("_split") == "train")
             test = data.where(F.col("_split") == "test")
             n_train, n_test = train.count(), test.count()
-            fitted = models.regressor(model, set_width(set_id)).fit(train)
+            fitted = models.regressor(model, set_width(set_id), n_rows=n_train).fit(train)
             mse = fitted.transform(test).agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
             rows.append((model, set_id, n_train, n_test, float(mse) if mse is not None else None))
     finally:
@@ -78,7 +77,7 @@ def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
             for fold in range(3):
                 fit_on = data.where(F.col("_fold") != fold)
                 held = data.where(F.col("_fold") == fold)
-                m = models.ridge(reg, 16).fit(fit_on)
+                m = models.ridge(reg, 16, fit_on.count()).fit(fit_on)
                 errors.append(
                     float(m.transform(held).agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0])
                 )
