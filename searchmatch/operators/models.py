@@ -12,7 +12,7 @@ import math
 
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans, LDA
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -68,13 +68,10 @@ FEATURE_SETS = {
     25: _TITLE3 + _TFIDF,
 }
 
-# Saved-table columns holding the MLlib vector form of the vector features.
-VECTOR_COLUMNS = {
-    "title_tfidf": "title_tfidf_vec",
-    "search_tfidf": "search_tfidf_vec",
-    "title_w2v": "title_w2v_vec",
-    "search_w2v": "search_w2v_vec",
-}
+# Saved-table columns holding the MLlib vector form of the sparse TF-IDF features.
+VECTOR_COLUMNS = {"title_tfidf": "title_tfidf_vec", "search_tfidf": "search_tfidf_vec"}
+# Dense word-vector features, kept as arrays and turned into vectors when assembled.
+ARRAY_COLUMNS = ("title_w2v", "search_w2v")
 VECTOR_WIDTHS = {"title_tfidf": 10_000, "search_tfidf": 10_000, "title_w2v": 100, "search_w2v": 100}
 
 
@@ -93,8 +90,23 @@ def set_width(set_id: int) -> int:
 
 
 def assemble(df: DataFrame, columns: tuple[str, ...], out: str = "features") -> DataFrame:
-    """Concatenate ``columns`` (scalars, or vector features by their vector column)."""
-    inputs = [VECTOR_COLUMNS.get(c, c) for c in columns]
+    """Concatenate ``columns`` into one vector, in order.
+
+    Scalars go in as they are, TF-IDF features by their saved sparse vector
+    column, and word-vector arrays as dense vectors (a missing embedding as
+    zeros).
+    """
+    inputs = []
+    for c in columns:
+        if c in ARRAY_COLUMNS:
+            tmp = f"_{c}_vec"
+            width = VECTOR_WIDTHS[c]
+            df = df.withColumn(
+                tmp, array_to_vector(F.coalesce(F.col(c), F.array_repeat(F.lit(0.0), width)))
+            )
+            inputs.append(tmp)
+        else:
+            inputs.append(VECTOR_COLUMNS.get(c, c))
     return VectorAssembler(inputCols=inputs, outputCol=out, handleInvalid="error").transform(df)
 
 
@@ -122,7 +134,8 @@ def ridge(reg_param: float = 0.1, num_features: int = 16, n_rows: int | None = N
     standard deviations. Narrow inputs use the exact normal equations, which
     are one pass over the data; that solver standardizes with population
     deviations, so the penalty is rescaled by sqrt((n - 1) / n) to give the
-    same minimiser. Wide inputs use L-BFGS with a tight tolerance.
+    same minimiser. Inputs wider than the normal equations allow use L-BFGS
+    with the original settings (100 iterations, tolerance 1e-6).
     """
     if num_features <= 4096 and n_rows is not None and n_rows > 1:
         return LinearRegression(
@@ -140,8 +153,8 @@ def ridge(reg_param: float = 0.1, num_features: int = 16, n_rows: int | None = N
         regParam=reg_param,
         elasticNetParam=0.0,
         standardization=True,
-        maxIter=1000,
-        tol=1e-10,
+        maxIter=100,
+        tol=1e-6,
     )
 
 
@@ -168,10 +181,16 @@ def regressor(name: str, num_features: int = 16, seed: int = MODEL_SEED, n_rows:
     raise ValueError(f"unknown model {name!r}")
 
 
-def kmeans(k: int = 2, seed: int = MODEL_SEED) -> KMeans:
+def kmeans(k: int = 2, seed: int = MODEL_SEED, width: int = 16) -> KMeans:
+    """k-means with the original settings.
+
+    Wide, sparse feature sets (the TF-IDF sets) use the row solver: the block
+    solver would pack rows into dense blocks of width ``width``.
+    """
     return KMeans(
         featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=20, tol=1e-4,
         initMode="k-means||", initSteps=2, distanceMeasure="euclidean",
+        solver="row" if width > 1000 else "auto",
     )
 
 

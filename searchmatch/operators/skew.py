@@ -62,7 +62,7 @@ def salted_join(
     if hot is None:
         hot = hot_keys(big, key, partitions)
     if hot is None:
-        return big.join(small, key, how)
+        return big.join(small.hint("merge"), key, how)
     hot_b = F.broadcast(hot)
     salted_big = (
         big.join(hot_b, key, "left")
@@ -86,4 +86,5 @@ def salted_join(
         )
         .drop("n_salts")
     )
-    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+    # A sort-merge join: neither side has a proven size bound, so neither is broadcast.
+    return salted_big.join(salted_small.hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -183,7 +183,7 @@ class Corpus:
     @property
     def labelled_stems(self) -> DataFrame:
         """Usable judgments (one per id) with label, relevant and both stem lists."""
-        return self.labels.join(self.judgment_stems.drop("product_uid"), "id")
+        return self.labels.join(self.judgment_stems.drop("product_uid").hint("merge"), "id")
 
     @cached_property
     def hot_products(self) -> DataFrame | None:
@@ -204,7 +204,7 @@ class Corpus:
     @property
     def pair_attribute_stems(self) -> DataFrame:
         """(product_uid, n_pairs, attr_stems) for products with pairs; no attributes gives [""]."""
-        return self.pair_counts.join(self.attribute_stems, "product_uid", "left").select(
+        return self.pair_counts.join(self.attribute_stems.hint("merge"), "product_uid", "left").select(
             "product_uid",
             "n_pairs",
             F.coalesce(F.col("attr_stems"), F.array(F.lit(""))).alias("attr_stems"),
@@ -329,7 +329,7 @@ class Corpus:
                 F.map_from_arrays("a_idx", "a_val").alias("a_map"),
                 "a_norm",
             )
-            per_row = d.join(a, "product_uid", "left")
+            per_row = d.join(a.hint("merge"), "product_uid", "left")
             pairs = self._pair_join(per_judgment, per_row)
             q_stems = F.col("query_stems")
             comm_desc = S.common_words(F.col("desc_stems"), q_stems)
@@ -430,7 +430,7 @@ class Corpus:
         d = embedding.add_embedding(self.description_stems, models["description"], "desc_stems", "desc_w2v")
         a = embedding.add_embedding(self.pair_attribute_stems, models["attributes"], "attr_stems", "attr_w2v")
         per_row = d.select("product_uid", "desc_row", "desc_w2v").join(
-            a.select("product_uid", "attr_w2v"), "product_uid", "left"
+            a.select("product_uid", "attr_w2v").hint("merge"), "product_uid", "left"
         )
         pairs = self._pair_join(per_judgment, per_row)
         return pairs.select(
@@ -451,13 +451,10 @@ class Corpus:
         """The saved feature table: every pair with the 22 reference columns.
 
         Besides the reference columns it keeps ``desc_row``, ``relevant`` and
-        MLlib vector forms of the TF-IDF and word-vector columns
-        (``title_tfidf_vec``, ``search_tfidf_vec``, ``title_w2v_vec``,
-        ``search_w2v_vec``) so model sweeps assemble features without
-        converting them again.
+        the MLlib sparse-vector form of the two TF-IDF columns
+        (``title_tfidf_vec``, ``search_tfidf_vec``) so model sweeps assemble
+        features without rebuilding them.
         """
-        from pyspark.ml.functions import array_to_vector
-
         def build():
             models = {f: self.word_model(f) for f in ("title", "query")}
             jv = self.judgment_vectors(keep_vectors=True)
@@ -471,12 +468,10 @@ class Corpus:
                 "search_w2v",
                 F.col("t_vec").alias("title_tfidf_vec"),
                 F.col("q_vec").alias("search_tfidf_vec"),
-                array_to_vector(F.coalesce("title_w2v", F.array_repeat(F.lit(0.0), embedding.VECTOR_SIZE))).alias("title_w2v_vec"),
-                array_to_vector(F.coalesce("search_w2v", F.array_repeat(F.lit(0.0), embedding.VECTOR_SIZE))).alias("search_w2v_vec"),
             )
             pf = self.pair_features
             ec = self.embedding_cosines().drop("product_uid")
-            joined = pf.join(ec, ["id", "desc_row"]).join(per_judgment, "id")
+            joined = pf.join(ec.hint("merge"), ["id", "desc_row"]).join(per_judgment.hint("merge"), "id")
             return joined.select(
                 "id",
                 "product_uid",
@@ -490,8 +485,6 @@ class Corpus:
                 "relevant",
                 "title_tfidf_vec",
                 "search_tfidf_vec",
-                "title_w2v_vec",
-                "search_w2v_vec",
             )
 
         return self.ws.table("feature_table", build)

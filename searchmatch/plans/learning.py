@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,28 +50,41 @@ def gbt_regression_all16(spark: SparkSession, data_dir: str) -> DataFrame:
     return _regression(spark, data_dir, "gbt")
 
 
+# Feature sets fitted at the same time in a sweep. Each fit's estimator caches
+# its own input (memory first, spilling to disk); one at a time keeps that
+# within executor memory even for the 20,000-wide sets.
+SWEEP_WORKERS = 1
+
+
+def _in_parallel(task, items, workers: int | None = None) -> list:
+    """Run ``task`` over ``items`` from ``workers`` driver threads, keeping input order."""
+    workers = workers or SWEEP_WORKERS
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(task, items))
+
+
 def regression_sweep(spark: SparkSession, data_dir: str, model: str = "linear") -> DataFrame:
     """Test mean squared error of one model for each feature set 1 to 25."""
-    ft = corpus_for(spark, data_dir).feature_table.withColumn("_split", split_side(F.col("id"))).persist()
-    rows = []
-    try:
-        for set_id in range(1, 26):
-            data = assemble(ft, feature_set(set_id))
-            train = data.where(F.col("_split") == "train")
-            test = data.where(F.col("_split") == "test")
-            n_train, n_test = train.count(), test.count()
-            fitted = models.regressor(model, set_width(set_id), n_rows=n_train).fit(train)
-            mse = fitted.transform(test).agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
-            rows.append((model, set_id, n_train, n_test, float(mse) if mse is not None else None))
-    finally:
-        ft.unpersist()
+    # The saved feature table is read back for each set, pruned to that set's columns.
+    ft = corpus_for(spark, data_dir).feature_table.withColumn("_split", split_side(F.col("id")))
+
+    def fit_one(set_id: int):
+        data = assemble(ft, feature_set(set_id)).select("label", "features", "_split")
+        train = data.where(F.col("_split") == "train")
+        test = data.where(F.col("_split") == "test")
+        n_train, n_test = train.count(), test.count()
+        fitted = models.regressor(model, set_width(set_id), n_rows=n_train).fit(train)
+        mse = fitted.transform(test).agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
+        return (model, set_id, n_train, n_test, float(mse) if mse is not None else None)
+
+    rows = _in_parallel(fit_one, range(1, 26))
     return spark.createDataFrame(rows, "model string, set_id int, n_train bigint, n_test bigint, mse double")
 
 
 def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validation of the ridge penalty on the training side."""
     train, _ = _split(_features(spark, data_dir, 20))
-    data = train.withColumn("_fold", fold_of(F.col("id"))).persist()
+    data = train.select("id", "label", "features").withColumn("_fold", fold_of(F.col("id"))).persist()
     rows = []
     try:
         for reg in (0.01, 0.1, 1.0):
@@ -152,23 +167,22 @@ def cluster_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clustering_sweep(spark, data_dir, estimator_for) -> tuple[list, list]:
-    ft = corpus_for(spark, data_dir).feature_table.persist()
-    rows, centers = [], []
-    try:
-        n_rows = ft.count()
-        for set_id in range(26):
-            data = assemble(ft, feature_set(set_id))
-            model = estimator_for().fit(data)
-            clustered = model.transform(data).withColumn("cluster", F.col("cluster").cast("double"))
-            sil = evaluation.silhouette(clustered, "features", "cluster")
-            acc = clustered.agg(F.avg((F.col("cluster") == F.col("relevant")).cast("double"))).first()[0]
-            rows.append(
-                (set_id, set_width(set_id), n_rows, sil, float(acc), float(max(acc, 1 - acc)))
-            )
-            for i, c in enumerate(model.clusterCenters()):
-                centers.append((set_id, i, [float(x) for x in c]))
-    finally:
-        ft.unpersist()
+    """Fit ``estimator_for(width)`` on every feature set and score it against relevance."""
+    ft = corpus_for(spark, data_dir).feature_table
+    n_rows = ft.count()
+
+    def fit_one(set_id: int):
+        data = assemble(ft, feature_set(set_id)).select("relevant", "features")
+        model = estimator_for(set_width(set_id)).fit(data)
+        clustered = model.transform(data).withColumn("cluster", F.col("cluster").cast("double"))
+        sil = evaluation.silhouette(clustered, "features", "cluster")
+        acc = clustered.agg(F.avg((F.col("cluster") == F.col("relevant")).cast("double"))).first()[0]
+        centers = [(set_id, i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
+        return (set_id, set_width(set_id), n_rows, sil, float(acc), float(max(acc, 1 - acc))), centers
+
+    results = _in_parallel(fit_one, range(26))
+    rows = [r for r, _ in results]
+    centers = [c for _, cs in results for c in cs]
     return rows, centers
 
 
@@ -178,20 +192,20 @@ _SWEEP_SCHEMA = "set_id int, width int, n_rows bigint, silhouette double, raw_ac
 def clustering_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means (k = 2) on each feature set 0 to 25, compared with binary relevance."""
     seed = corpus_for(spark, data_dir).seed
-    rows, _ = _clustering_sweep(spark, data_dir, lambda: models.kmeans(2, seed))
+    rows, _ = _clustering_sweep(spark, data_dir, lambda width: models.kmeans(2, seed, width))
     return spark.createDataFrame(rows, _SWEEP_SCHEMA)
 
 
 def bisecting_clustering_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bisecting k-means (k = 2, seed 1) on each feature set 0 to 25."""
-    rows, _ = _clustering_sweep(spark, data_dir, lambda: models.bisecting_kmeans(2, 1))
+    rows, _ = _clustering_sweep(spark, data_dir, lambda width: models.bisecting_kmeans(2, 1))
     return spark.createDataFrame(rows, _SWEEP_SCHEMA)
 
 
 def clustering_sweep_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two k-means centres of each feature set 0 to 25."""
     seed = corpus_for(spark, data_dir).seed
-    _, centers = _clustering_sweep(spark, data_dir, lambda: models.kmeans(2, seed))
+    _, centers = _clustering_sweep(spark, data_dir, lambda width: models.kmeans(2, seed, width))
     return spark.createDataFrame(centers, "set_id int, cluster int, center array<double>")
 
 

@@ -53,7 +53,7 @@ def test_ridge_matches_closed_form(spark):
     assert model.intercept == pytest.approx(intercept, rel=1e-6)
     assert model.coefficients[2] == 0.0
     wide = models.ridge(0.1, 5000).fit(data)
-    assert list(wide.coefficients) == pytest.approx(list(coef), rel=1e-5, abs=1e-7)
+    assert list(wide.coefficients) == pytest.approx(list(coef), rel=1e-3, abs=1e-4)
 
 
 def test_feature_set_widths():
