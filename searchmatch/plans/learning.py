@@ -50,15 +50,24 @@ def gbt_regression_all16(spark: SparkSession, data_dir: str) -> DataFrame:
     return _regression(spark, data_dir, "gbt")
 
 
-# Feature sets fitted at the same time in a sweep. Each fit's estimator caches
-# its own input (memory first, spilling to disk); one at a time keeps that
-# within executor memory even for the 20,000-wide sets.
-SWEEP_WORKERS = 1
+# Heap below which a sweep fits one feature set at a time. Each fit's estimator
+# caches its own input (memory first, spilling to disk), so concurrent fits of
+# the 200-wide dense sets only fit in a larger heap.
+SMALL_HEAP_BYTES = 4 * 1024**3
 
 
-def _in_parallel(task, items, workers: int | None = None) -> list:
-    """Run ``task`` over ``items`` from ``workers`` driver threads, keeping input order."""
-    workers = workers or SWEEP_WORKERS
+def sweep_workers(spark: SparkSession) -> int:
+    """Feature sets to fit at once: 4 with a heap of 4 GB or more, else 1."""
+    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return 4 if heap >= SMALL_HEAP_BYTES else 1
+
+
+def _in_parallel(task, items, workers: int) -> list:
+    """Run ``task`` over ``items`` from ``workers`` driver threads, keeping input order.
+
+    Each fit is a chain of small Spark jobs; submitting several at once keeps
+    the executors busy between one fit's iterations.
+    """
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return list(pool.map(task, items))
 
@@ -77,7 +86,7 @@ def regression_sweep(spark: SparkSession, data_dir: str, model: str = "linear")
         mse = fitted.transform(test).agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
         return (model, set_id, n_train, n_test, float(mse) if mse is not None else None)
 
-    rows = _in_parallel(fit_one, range(1, 26))
+    rows = _in_parallel(fit_one, range(1, 26), sweep_workers(spark))
     return spark.createDataFrame(rows, "model string, set_id int, n_train bigint, n_test bigint, mse double")
 
 
@@ -180,7 +189,7 @@ def _clustering_sweep(spark, data_dir, estimator_for) -> tuple[list, list]:
         centers = [(set_id, i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
         return (set_id, set_width(set_id), n_rows, sil, float(acc), float(max(acc, 1 - acc))), centers
 
-    results = _in_parallel(fit_one, range(26))
+    results = _in_parallel(fit_one, range(26), sweep_workers(spark))
     rows = [r for r, _ in results]
     centers = [c for _, cs in results for c in cs]
     return rows, centers

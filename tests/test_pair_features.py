@@ -38,3 +38,20 @@ def test_pair_feature_laws(spark, data_root):
         assert 0 <= r.title_ratio <= 1 and 0 <= r.desc_ratio <= 1 and 0 <= r.attr_ratio <= 1
         assert -1e-12 <= r.cos_title_t <= 1 + 1e-12 and -1e-12 <= r.cos_desc_t <= 1 + 1e-12
         assert r.comm_title <= r.query_length
+
+
+def test_idf_statistics_match_plain_pipeline(spark, data_root):
+    data = f"{data_root}/odd"
+    pp = PlainPipeline(data, english_stop_words())
+    valid = pp.valid()
+    title = [(pp.stems(r["product_title"]), 1) for r in valid.values()]
+    idf_title, n_title, df_title = pp.idf(title)
+    rows = {
+        r.bucket: r
+        for r in Corpus(spark, data).idf_statistics.where("field = 'title'").collect()
+    }
+    assert len(rows) == 10_000
+    assert all(r.n_docs == n_title for r in rows.values())
+    for b in range(10_000):
+        assert rows[b].df == df_title.get(b, 0)
+        assert math.isclose(rows[b].idf, idf_title[b], rel_tol=1e-12)
