@@ -175,23 +175,39 @@ def cluster_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _clustering_sweep(spark, data_dir, estimator_for) -> tuple[list, list]:
-    """Fit ``estimator_for(width)`` on every feature set and score it against relevance."""
-    ft = corpus_for(spark, data_dir).feature_table
+def _clustering_sweep(spark, data_dir, name: str, estimator_for) -> tuple[list, list]:
+    """Fit ``estimator_for(width)`` on every feature set and score it against relevance.
+
+    Results are kept on the corpus, so the centres and the scores of one sweep
+    come from the same 26 fits.
+    """
+    corpus = corpus_for(spark, data_dir)
+    cache = corpus.__dict__.setdefault("_sweeps", {})
+    if name in cache:
+        return cache[name]
+    ft = corpus.feature_table
     n_rows = ft.count()
+    workers = sweep_workers(spark)
 
     def fit_one(set_id: int):
         data = assemble(ft, feature_set(set_id)).select("relevant", "features")
-        model = estimator_for(set_width(set_id)).fit(data)
-        clustered = model.transform(data).withColumn("cluster", F.col("cluster").cast("double"))
-        sil = evaluation.silhouette(clustered, "features", "cluster")
-        acc = clustered.agg(F.avg((F.col("cluster") == F.col("relevant")).cast("double"))).first()[0]
+        if workers > 1:
+            # Enough memory: keep the assembled rows for the fit and the scoring passes.
+            data = data.persist()
+        try:
+            model = estimator_for(set_width(set_id)).fit(data)
+            clustered = model.transform(data).withColumn("cluster", F.col("cluster").cast("double"))
+            sil = evaluation.silhouette(clustered, "features", "cluster")
+            acc = clustered.agg(F.avg((F.col("cluster") == F.col("relevant")).cast("double"))).first()[0]
+        finally:
+            data.unpersist()
         centers = [(set_id, i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
         return (set_id, set_width(set_id), n_rows, sil, float(acc), float(max(acc, 1 - acc))), centers
 
-    results = _in_parallel(fit_one, range(26), sweep_workers(spark))
+    results = _in_parallel(fit_one, range(26), workers)
     rows = [r for r, _ in results]
     centers = [c for _, cs in results for c in cs]
+    cache[name] = (rows, centers)
     return rows, centers
 
 
@@ -201,20 +217,20 @@ _SWEEP_SCHEMA = "set_id int, width int, n_rows bigint, silhouette double, raw_ac
 def clustering_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means (k = 2) on each feature set 0 to 25, compared with binary relevance."""
     seed = corpus_for(spark, data_dir).seed
-    rows, _ = _clustering_sweep(spark, data_dir, lambda width: models.kmeans(2, seed, width))
+    rows, _ = _clustering_sweep(spark, data_dir, "kmeans", lambda width: models.kmeans(2, seed, width))
     return spark.createDataFrame(rows, _SWEEP_SCHEMA)
 
 
 def bisecting_clustering_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bisecting k-means (k = 2, seed 1) on each feature set 0 to 25."""
-    rows, _ = _clustering_sweep(spark, data_dir, lambda width: models.bisecting_kmeans(2, 1))
+    rows, _ = _clustering_sweep(spark, data_dir, "bisecting", lambda width: models.bisecting_kmeans(2, 1))
     return spark.createDataFrame(rows, _SWEEP_SCHEMA)
 
 
 def clustering_sweep_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two k-means centres of each feature set 0 to 25."""
     seed = corpus_for(spark, data_dir).seed
-    _, centers = _clustering_sweep(spark, data_dir, lambda width: models.kmeans(2, seed, width))
+    _, centers = _clustering_sweep(spark, data_dir, "kmeans", lambda width: models.kmeans(2, seed, width))
     return spark.createDataFrame(centers, "set_id int, cluster int, center array<double>")
 
 
