@@ -8,8 +8,9 @@ after a stop pick up every table that was completely written.
 
 A table counts as written only when its folder exists with Spark's
 ``_SUCCESS`` marker. Each write goes to a fresh staging folder and is renamed
-into place, so a reader never sees a partial table. Nothing is ever deleted:
-staging folders left by a stopped run stay where they are and are ignored.
+into place, so a reader never sees a partial table. Staging folders left by a
+stopped run stay where they are and are ignored; the only thing ever deleted
+is a copy this same run made inside a table another writer published first.
 """
 
 from __future__ import annotations
@@ -72,6 +73,10 @@ class HadoopFiles:
         d, _ = self._path(dst)
         return bool(fs.rename(s, d))
 
+    def delete(self, path: str) -> None:
+        p, fs = self._path(path)
+        fs.delete(p, True)
+
     def listing(self, path: str) -> list[tuple[str, int, int]]:
         """(name, length, modification time) of the files under ``path``."""
         p, fs = self._path(path)
@@ -119,11 +124,22 @@ class Workspace:
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
 
     def publish(self, staging: str, name: str) -> None:
-        """Move a completely written folder into place (first writer wins)."""
+        """Move a completely written folder into place (first writer wins).
+
+        If another writer published the same table in the meantime, some file
+        systems move the staging folder inside the published one instead of
+        failing; that nested copy was written by this run and is removed.
+        """
         if not self.is_complete(name):
             parent = self.path(name).rsplit("/", 1)[0]
             self.files.mkdirs(parent)
-            self.files.rename(staging, self.path(name))
+            self._move(staging, self.path(name))
+
+    def _move(self, staging: str, target: str) -> None:
+        self.files.rename(staging, target)
+        nested = f"{target}/{staging.rsplit('/', 1)[1]}"
+        if self.files.exists(nested):
+            self.files.delete(nested)
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Read saved table ``name``, building and saving it first if needed."""
@@ -141,5 +157,5 @@ class Workspace:
             fit().save(staging)
             if not self.files.exists(marker):
                 self.files.mkdirs(self.path(name).rsplit("/", 1)[0])
-                self.files.rename(staging, self.path(name))
+                self._move(staging, self.path(name))
         return loader(self.path(name))

@@ -79,3 +79,16 @@ def test_workspace_reuses_complete_tables_only(spark, scratch_dir):
     assert ws.table("t", build).count() == 3
     assert ws.table("t", build).count() == 3
     assert len(calls) == 1
+
+
+def test_losing_writer_leaves_no_nested_copy(spark, scratch_dir):
+    import os
+
+    ws = Workspace(spark, f"{scratch_dir}/ws2")
+    assert ws.table("t", lambda: spark.range(3)).count() == 3
+    staging = ws.staging_path("t")
+    spark.range(5).write.parquet(staging)
+    # Simulates a second writer whose rename lands after the first one published.
+    ws._move(staging, ws.path("t"))
+    assert not os.path.exists(f"{ws.path('t')}/{staging.rsplit('/', 1)[1]}")
+    assert spark.read.parquet(ws.path("t")).count() == 3
