@@ -25,7 +25,7 @@ from searchmatch.sources.tables import JUDGMENTS, PENDING_PAIRS, table_path
 from searchmatch.streaming.batches import BatchFolderSink
 
 
-def stream_source(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 16) -> DataFrame:
     """A file stream of table ``name``, a few files per micro-batch, oldest first.
 
     The last character of the path is written as a one-letter glob class so a
