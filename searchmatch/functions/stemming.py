@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VOWEL = "[aeiouy]"
-NON_VOWEL = "[^aeiouy]"
 
 # Words the algorithm treats as exceptions before any other rule: special
 # forms with their stems, and words left exactly as they are.

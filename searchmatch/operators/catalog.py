@@ -44,16 +44,6 @@ def description_duplicates(descriptions: DataFrame) -> DataFrame:
     return per_product.where(F.col("n_rows") >= 2)
 
 
-def pair_index(labels: DataFrame, description_keys: DataFrame) -> DataFrame:
-    """Every usable judgment matched with every description row of its product.
-
-    ``description_keys`` has (product_uid, desc_row). Judgments of products
-    without a description row give no pair; two rows give two pairs. The join
-    spreads hot products over several tasks.
-    """
-    return salted_join(labels, description_keys, "product_uid", ["id"], "inner")
-
-
 def joined_pairs(labels: DataFrame, descriptions: DataFrame, attribute_docs: DataFrame) -> DataFrame:
     """Pairs with the description text of their row and the product's attribute text."""
     products = descriptions.join(attribute_docs, "product_uid", "left")

@@ -209,7 +209,3 @@ def gaussian_mixture(k: int = 2, seed: int = MODEL_SEED) -> GaussianMixture:
 
 def lda(k: int = 10, seed: int = MODEL_SEED) -> LDA:
     return LDA(featuresCol="tf", k=k, seed=seed, maxIter=20, topicDistributionCol="_topics")
-
-
-def probability_array(col: str) -> Column:
-    return vector_to_array(F.col(col))

@@ -83,21 +83,11 @@ def add_tfidf(df: DataFrame, tf_col: str, out_col: str, idf) -> DataFrame:
     return ElementwiseProduct(scalingVec=idf, inputCol=tf_col, outputCol=out_col).transform(df)
 
 
-def sparse_columns(vec_col: str, prefix: str) -> list[Column]:
-    """``<prefix>_idx`` and ``<prefix>_val`` arrays of a sparse vector column."""
-    u = F.unwrap_udt(F.col(vec_col))
-    return [u["indices"].alias(f"{prefix}_idx"), u["values"].alias(f"{prefix}_val")]
-
-
 def nonzero_map(indices: Column, values: Column) -> Column:
     """Bucket-to-weight map of the nonzero weights."""
     return F.map_filter(F.map_from_arrays(indices, values), lambda k, v: v != 0.0)
 
 
-def vector_norm(values: Column) -> Column:
-    return norm(values)
-
-
 def weighted_vectors(
     docs: DataFrame,
     stems_col: str,
