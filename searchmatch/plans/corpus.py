@@ -16,6 +16,7 @@ attributes counts as the list ``[""]``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -390,6 +391,15 @@ class Corpus:
 
         return self.ws.model(f"word2vec_{field}", fit, Word2VecModel.load)
 
+    def word_models(self, fields: tuple[str, ...] = FIELDS) -> dict:
+        """Word2Vec models of several fields, the missing ones fitted concurrently.
+
+        Each fit has serial phases (vocabulary count, driver collect, broadcast);
+        submitting the fields together overlaps them.
+        """
+        with ThreadPoolExecutor(max_workers=len(fields)) as pool:
+            return dict(zip(fields, pool.map(self.word_model, fields)))
+
     def shared_word_model(self):
         """One Word2Vec model over the sentences of all four fields together."""
         from pyspark.ml.feature import Word2VecModel
@@ -418,7 +428,7 @@ class Corpus:
             m = self.shared_word_model()
             models = {f: m for f in FIELDS}
         else:
-            models = {f: self.word_model(f) for f in FIELDS}
+            models = self.word_models()
         j = embedding.add_embedding(self.labelled_stems, models["title"], "title_stems", "title_w2v")
         j = embedding.add_embedding(j, models["query"], "query_stems", "search_w2v")
         per_judgment = j.select(
@@ -456,7 +466,7 @@ class Corpus:
         features without rebuilding them.
         """
         def build():
-            models = {f: self.word_model(f) for f in ("title", "query")}
+            models = self.word_models(("title", "query"))
             jv = self.judgment_vectors(keep_vectors=True)
             jv = embedding.add_embedding(jv, models["title"], "title_stems", "title_w2v")
             jv = embedding.add_embedding(jv, models["query"], "query_stems", "search_w2v")
