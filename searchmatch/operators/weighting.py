@@ -42,34 +42,58 @@ def add_term_counts(df: DataFrame, stems_col: str, out_col: str, num_buckets: in
     return model.transform(df.withColumn(tmp, buckets)).drop(tmp)
 
 
-def fit_idf(
-    docs: DataFrame, tf_col: str, weight_col: str | None = None, num_buckets: int = NUM_BUCKETS
-) -> DataFrame:
-    """(bucket, n_docs, df, idf) for every bucket, with idf = ln((N+1)/(df+1)).
+# Bucket id that counts every document of the population in the same pass.
+_ALL_DOCS = -1
+
 
-    ``docs`` must hold only the population's documents; ``weight_col`` says how
-    many population rows each document stands for (1 when absent).
+def document_frequencies(docs: DataFrame, tf_col: str, weight_col: str | None = None) -> DataFrame:
+    """(bucket, df) per bucket with at least one document, plus bucket -1 holding N.
+
+    One pass: each document contributes its weight to every bucket it contains
+    and to the extra bucket -1, so the population size comes out of the same
+    aggregate as the document frequencies.
     """
-    spark = docs.sparkSession
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    n_docs = docs.agg(F.coalesce(F.sum(weight), F.lit(0)).alias("n")).first()["n"]
-    per_bucket = (
-        docs.select(weight.alias("_w"), F.explode(F.unwrap_udt(F.col(tf_col))["indices"]).alias("bucket"))
+    buckets = F.concat(F.array(F.lit(_ALL_DOCS)), F.unwrap_udt(F.col(tf_col))["indices"])
+    return (
+        docs.select(weight.alias("_w"), F.explode(buckets).alias("bucket"))
         .groupBy("bucket")
         .agg(F.sum("_w").alias("df"))
     )
-    buckets = spark.range(num_buckets).select(F.col("id").cast("int").alias("bucket"))
+
+
+def idf_table(frequencies: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """(field, bucket, n_docs, df, idf) for every field and every bucket.
+
+    ``frequencies`` has (field, bucket, df) from ``document_frequencies``; idf is
+    ln((N+1)/(df+1)) with no minimum frequency, so unseen buckets get ln(N+1).
+    """
+    totals = frequencies.where(F.col("bucket") == _ALL_DOCS).select("field", F.col("df").alias("n_docs"))
+    per_field = frequencies.where(F.col("bucket") != _ALL_DOCS)
+    all_buckets = F.sequence(F.lit(0), F.lit(num_buckets - 1))
+    # One row per field (a handful), expanded to every bucket id.
     return (
-        buckets.join(per_bucket, "bucket", "left")
+        F.broadcast(totals)
+        .select("field", "n_docs", F.explode(all_buckets).alias("bucket"))
+        .join(per_field, ["field", "bucket"], "left")
         .select(
+            "field",
             "bucket",
-            F.lit(n_docs).cast("long").alias("n_docs"),
+            F.col("n_docs").cast("long").alias("n_docs"),
             F.coalesce(F.col("df"), F.lit(0)).cast("long").alias("df"),
         )
         .withColumn("idf", F.log((F.col("n_docs") + 1.0) / (F.col("df") + 1.0)))
     )
 
 
+def fit_idf(
+    docs: DataFrame, tf_col: str, weight_col: str | None = None, num_buckets: int = NUM_BUCKETS
+) -> DataFrame:
+    """(bucket, n_docs, df, idf) for every bucket of one population."""
+    freq = document_frequencies(docs, tf_col, weight_col).withColumn("field", F.lit(""))
+    return idf_table(freq, num_buckets).drop("field")
+
+
 def idf_vector(idf_table: DataFrame, num_buckets: int = NUM_BUCKETS):
     """The idf table as a dense MLlib vector; its size is fixed by the bucket count."""
     values = [0.0] * num_buckets

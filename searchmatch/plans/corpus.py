@@ -229,19 +229,31 @@ class Corpus:
         """(field, bucket, n_docs, df, idf) for the four fields, saved for reuse."""
 
         def build():
-            parts = []
-            for field in FIELDS:
+            n = self.num_buckets
+            # Titles and queries share one population: count both in one pass.
+            tq = weighting.add_term_counts(
+                weighting.add_term_counts(self.labelled_stems, "title_stems", "_tt", n), "query_stems", "_tq", n
+            )
+
+            def tagged(field, stems, tf):
+                ids = F.concat(F.array(F.lit(-1)), F.unwrap_udt(F.col(tf))["indices"])
+                return F.struct(F.lit(field).alias("field"), F.when(F.col(stems).isNotNull(), ids).alias("b"))
+
+            title_query = (
+                tq.select(F.explode(F.array(tagged("title", "title_stems", "_tt"), tagged("query", "query_stems", "_tq"))).alias("x"))
+                .select("x.field", F.explode("x.b").alias("bucket"))
+                .groupBy("field", "bucket")
+                .agg(F.count("*").alias("df"))
+            )
+            parts = [title_query]
+            for field in ("description", "attributes"):
                 docs, stems, weight = self.population(field)
-                tf = weighting.add_term_counts(docs, stems, "_tf", self.num_buckets)
+                tf = weighting.add_term_counts(docs, stems, "_tf", n)
                 parts.append(
-                    weighting.fit_idf(tf, "_tf", weight, self.num_buckets).select(
-                        F.lit(field).alias("field"), "*"
-                    )
+                    weighting.document_frequencies(tf, "_tf", weight).select(F.lit(field).alias("field"), "bucket", "df")
                 )
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-            return out
+            freq = parts[0].unionByName(parts[1]).unionByName(parts[2])
+            return weighting.idf_table(freq, n)
 
         return self.ws.table("idf_statistics", build)
 
