@@ -74,7 +74,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_pairs.select("id", split_side(F.col("id")).alias("split"))
 
 
-# Reference SQL (DuckDB dialect) over views named like the input tables. Tests
+# Expected-result SQL (DuckDB dialect) over views named like the input tables. Tests
 # run each statement and compare its rows with the matching job above.
 
 _USABLE = r"""

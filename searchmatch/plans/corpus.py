@@ -33,7 +33,7 @@ INPUT_TABLES = ("judgments", "descriptions", "product_attributes")
 FIELDS = ("title", "query", "description", "attributes")
 DEFAULT_SEED = 42
 
-# The sixteen scalar features in the order of the reference feature set 20.
+# The sixteen scalar features in the order of numbered feature set 20.
 ALL16 = (
     "cos_title_t", "cos_desc_t", "cos_attr_t", "cos_title_w", "cos_desc_w", "cos_attr_w",
     "jacc_title", "jacc_desc", "jacc_attr", "comm_title", "comm_desc", "comm_attr",
@@ -470,9 +470,9 @@ class Corpus:
 
     @cached_property
     def feature_table(self) -> DataFrame:
-        """The saved feature table: every pair with the 22 reference columns.
+        """The saved feature table: every pair with the 22 feature-table columns.
 
-        Besides the reference columns it keeps ``desc_row``, ``relevant`` and
+        Besides those columns it keeps ``desc_row``, ``relevant`` and
         the MLlib sparse-vector form of the two TF-IDF columns
         (``title_tfidf_vec``, ``search_tfidf_vec``) so model sweeps assemble
         features without rebuilding them.
