@@ -7,6 +7,7 @@ import pytest
 from searchmatch.plans import pairs
 from searchmatch.plans.corpus import Corpus
 
+# A made-up catalogue for this test; titles, searches and grades are invented.
 JUDGMENTS = [
     (1, 101, "Steel Deck Bolt", "deck bolt", "3"),
     (2, 101, "Steel Deck Bolt", "wood screw", "1.33"),

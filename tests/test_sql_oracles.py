@@ -1,4 +1,4 @@
-"""Queries with reference SQL, compared with DuckDB over the same tables."""
+"""Queries with expected-result SQL, compared with DuckDB over the same tables."""
 
 import datetime as dt
 import math
