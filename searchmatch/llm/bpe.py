@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 #: How byte-level tokenizers cut text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words remembered per Python worker. A worker forgets them all when there are more; ids don't change.
+#: Words that a Python worker remembers before it drops those that it has not met since as many before.
 REMEMBERED_WORDS = 600_000
 DECODED_AT_ONCE = 1 << 16
 
@@ -67,12 +67,12 @@ class Merges:
     def merge(self, data: bytes) -> list[int]:
         """Token ids of a short byte string: the pair of lowest rank merges first, the leftmost of equals."""
         ids = [self.single[b] for b in data]
-        rank_of, none = self.ranks.get, len(self.merged)
+        rank_of, merged, none = self.ranks.get, self.merged, len(self.merged)
         ranks = [rank_of(pair, none) for pair in zip(ids, ids[1:])]
         while ranks and (best := min(ranks)) < none:
             k = ranks.index(best)
-            ids[k : k + 2] = [self.merged[best]]
-            del ranks[k]
+            ids[k] = merged[best]
+            del ids[k + 1], ranks[k]
             if k:
                 ranks[k - 1] = rank_of((ids[k - 1], ids[k]), none)
             if k < len(ranks):
@@ -107,26 +107,29 @@ class Encoder(dict):
     def __init__(self, merges: Merges):
         super().__init__()
         self.merges = merges
-        self.of_word: dict[str, list[int]] = {}
+        self.older: dict[str, bytes] = {}
         self.special = merges.special and re.compile("(" + "|".join(map(re.escape, sorted(merges.special, key=len, reverse=True))) + ")")
 
     def __missing__(self, text: str) -> bytes:
-        self[text] = ids = self.words(" " + text)
+        self[text] = ids = self.older.get(text) or self.words(" " + text)
         return ids
 
     def words(self, text: str) -> bytes:
-        ids: list[int] = []
-        for word in WORDS.findall(text):
-            if (known := self.of_word.get(word)) is None:
-                known = self.of_word[word] = [*self.merges.stream(word.encode())]
-            ids += known
-        return struct.pack(f"<{len(ids)}I", *ids)
+        found = WORDS.findall(text)
+        if len(found) == 1:
+            return self.word(text)
+        return b"".join([self[word[1:]] if word[0] == " " else self.word(word) for word in found])
+
+    def word(self, word: str) -> bytes:
+        data = word.encode()
+        tokens = self.merges.merge(data) if len(data) < 64 else [*self.merges.stream(data)]
+        return struct.pack(f"<{len(tokens)}I", *tokens)
 
     def plain(self, text: str) -> bytes:
         """A single space between two other characters always starts a word, so the text can be cut there."""
-        if len(self) + len(self.of_word) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
-            self.of_word.clear()
         first, *rest = text.split(" ")
         if "" in rest or re.search(r"\s ", text):
             return self.words(text)
