@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchmatch.llm import bpe, repetition
+from searchmatch.llm import bpe, decontamination, repetition
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,17 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         sha256(F.col("token_ids")).alias("ids_sha256"),
         sha256(F.col("decoded_text")).alias("decoded_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document that stand in passages of benchmark items, and the items."""
+    documents = decontamination.keyed(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    found = decontamination.contamination(documents, table(spark, sf_dir, "benchmark"))
+    return documents.select("doc_id", "doc_key").join(found, "doc_key").select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
