@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchmatch.llm import bpe, decontamination, repetition
+from searchmatch.llm import bpe, chat, decontamination, line_dedup, repetition
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,33 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without runs of lines that stand earlier in the corpus."""
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(documents).select("doc_id", "text", "n_removed_lines")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and trained text, read back from its formatted examples."""
+    conversations = chat.format_conversations(turns)
+    said = F.col("said")
+    loss = (
+        chat.training_examples(conversations)
+        .groupBy("conv_id")
+        .agg(F.array_sort(F.collect_list(F.struct("context_chars", chat.unescape(F.col("reply")).alias("text")))).alias("said"))
+        .select("conv_id", F.array_join(said["text"], "").alias("loss"))
+    )
+    turns_read = chat.read_turns(F.col("formatted"))
+    whole = conversations.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars"), turns_read.alias("turns"))
+    text = F.coalesce("loss", F.lit(""))
+    written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return whole.join(loss.withColumnRenamed("conv_id", "of"), F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        sha256(written).alias("turns_sha256"),
+        F.length(text).cast("long").alias("loss_chars"),
+        sha256(text).alias("loss_sha256"),
+        "formatted_chars",
+    )
