@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchmatch.llm import bpe, chat, decontamination, line_dedup, repetition
+from searchmatch.llm import bpe, chat, decontamination, line_dedup, near_duplicates, repetition
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         sha256(text).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of copies and near-copies of each document, named by its smallest doc_id, and its size."""
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text")
+    grouped = near_duplicates.with_groups(documents).select("doc_id", "group_key")
+    groups = grouped.groupBy("group_key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    return grouped.join(groups, "group_key").select("doc_id", "class_id", "class_size")
