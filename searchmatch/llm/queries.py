@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchmatch.llm import bpe, chat, decontamination, line_dedup, near_duplicates, repetition
+from searchmatch.llm import bpe, chat, decontamination, domain_scoring, line_dedup, near_duplicates, repetition
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -91,3 +91,10 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     grouped = near_duplicates.with_groups(documents).select("doc_id", "group_key")
     groups = grouped.groupBy("group_key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return grouped.join(groups, "group_key").select("doc_id", "class_id", "class_size")
+
+
+def domain_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much more each document reads like those labelled good than like the whole corpus; lower is better."""
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text")
+    models = domain_scoring.fit(documents, table(spark, sf_dir, "labels"))
+    return domain_scoring.score(documents, models).select("doc_id", "n_characters", "target_loss", "background_loss", "score")
