@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchmatch.llm import bpe, chat, decontamination, domain_scoring, line_dedup, near_duplicates, repetition
+from searchmatch.llm import personal_data as pii
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -98,3 +99,15 @@ def domain_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = table(spark, sf_dir, "documents").select("doc_id", "text")
     models = domain_scoring.fit(documents, table(spark, sf_dir, "labels"))
     return domain_scoring.score(documents, models).select("doc_id", "n_characters", "target_loss", "background_loss", "score")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of personal data and secrets in each document."""
+    found = F.col("personal_data")
+    patterns = F.filter(found, lambda s: s["kind"].isin(*pii.PATTERN_KINDS))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(found, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.PATTERN_KINDS]
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return pii.find_personal_data(documents).select(
+        "doc_id", *counts, sha256(places(patterns)).alias("base_sha256"), places(found).alias("spans")
+    )
