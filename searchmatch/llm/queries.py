@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchmatch.llm import bpe, chat, decontamination, domain_scoring, line_dedup, near_duplicates, repetition
+from searchmatch.llm import bpe, chat, decontamination, domain_scoring, line_dedup, main_text, near_duplicates, repetition
 from searchmatch.llm import personal_data as pii
 
 
@@ -111,3 +111,9 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pii.find_personal_data(documents).select(
         "doc_id", *counts, sha256(places(patterns)).alias("base_sha256"), places(found).alias("spans")
     )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts and other boilerplate."""
+    pages = main_text.extract_main_text(table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
