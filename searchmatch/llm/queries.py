@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchmatch.llm import bpe, chat, decontamination, domain_scoring, line_dedup, main_text, near_duplicates, repetition
+from searchmatch.llm import bpe, chat, decontamination, domain_scoring, line_dedup, main_text, near_duplicates, repetition, substring_dedup
 from searchmatch.llm import personal_data as pii
 
 
@@ -117,3 +117,9 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of each web page, without menus, adverts and other boilerplate."""
     pages = main_text.extract_main_text(table(spark, sf_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that stand twice in the corpus."""
+    left = substring_dedup.remove_repeated_strings(table(spark, sf_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", sha256(F.col("kept")).alias("kept_sha256"))

@@ -129,3 +129,9 @@ def apply_rules(documents: DataFrame) -> DataFrame:
     return measured.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("longest_repeat") <= LONGEST_REPEAT)
     )
+
+
+def keep_passing(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that the rules keep, with their own columns as they were."""
+    whole = documents.select("text", F.struct("*").alias("row"))
+    return apply_rules(whole).where("kept").select("row.*")
