@@ -4,8 +4,8 @@ Each text is read as runs of five words, and equal runs in it are told apart by
 occurrence. A sketch takes the few runs with the smallest hashes and keeps them in text order, so two
 texts share it only if they have these runs, in one order. Texts that share a sketch form a bucket.
 There each is compared with the most central member, the one with most company over all its buckets;
-those that it doesn't match are compared among themselves, until a turn finds no more links. So work
-grows with a bucket's size, not its square.
+those that it doesn't match are dealt into finer buckets, by one more sketch each turn, and compared
+there, until a turn finds no more links. So work grows with a bucket's size, not its square.
 
 A comparison aligns the two sequences of runs within the band that a similarity of 0.8 leaves, and
 divides the aligned runs by all runs of both. At this similarity two texts share one of the sketches
@@ -114,27 +114,31 @@ def compare(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def similar_pairs(texts: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between the different texts of (text_key, sketches, codes), enough to connect each group."""
-    rows = texts.select("text_key", F.posexplode("sketches").alias("number", "value"))
     bucket = ["number", "value"]
-    crowded = rows.groupBy(*bucket).agg(F.count("*").alias("company")).where("company > 1")
-    members = saved(rows.join(crowded, bucket))
+    members = texts.select("text_key", F.posexplode("sketches").alias("number", "value"))
+    crowded = members.groupBy(*bucket).agg(F.count("*").alias("company")).where("company > 1")
+    members = saved(members.join(crowded, bucket))
     central = members.groupBy("text_key").agg(F.sum("company").alias("company"))
-    members = saved(members.drop("company").join(central, "text_key"))
-    codes = saved(texts.join(central.select("text_key"), "text_key", "left_semi").select("text_key", "codes"))
-    left, right = codes.toDF("a", "a_codes"), codes.toDF("b", "b_codes")
+    crowd = saved(texts.join(central, "text_key"))
+    members = members.drop("company").join(crowd.select("text_key", "company"), "text_key")
     found = None
-    while True:
+    for turn in range(1, SKETCHES + 1):
         centres = members.groupBy(*bucket).agg(F.max(F.struct("company", "text_key")).alias("centre"), F.count("*").alias("size"))
         apart = members.join(centres.where("size > 1"), bucket).where(F.col("text_key") != F.col("centre.text_key"))
         apart = saved(apart.select("text_key", "company", *bucket, F.col("centre.text_key").alias("a")))
         pairs = apart.select("a", F.col("text_key").alias("b")).distinct()
+        left, right = (crowd.select(F.col("text_key").alias(x), F.col("codes").alias(f"{x}_codes")) for x in "ab")
         similarity = F.arrow_udf(compare, "double")("a_codes", "b_codes")
         links = saved(pairs.join(right, "b").join(left, "a").where(similarity >= SIMILARITY).select("a", "b"))
         found = links if found is None else found.union(links)
         if links.isEmpty():
-            return found
-        matched = links.withColumnRenamed("b", "text_key")
-        members = saved(apart.join(matched, ["a", "text_key"], "left_anti").drop("a"))
+            break
+        unmatched = apart.join(links.withColumnRenamed("b", "text_key"), ["a", "text_key"], "left_anti")
+        following = F.col("sketches")[(F.col("number") + turn) % SKETCHES]
+        members = unmatched.join(crowd.select("text_key", "sketches"), "text_key").select(
+            "text_key", "company", "number", F.xxhash64("value", following).alias("value")
+        )
+    return found
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
