@@ -117,19 +117,22 @@ def find_phrases(documents: DataFrame, items: DataFrame, length: int = PHRASE_WO
     whole = slots.groupBy(*phrase).agg(F.count("*").alias("n_slots"))
     ranked = saved(ranked.join(whole, [*phrase, "n_slots"], "left_semi"))
 
-    def hits(rarity: int) -> DataFrame:
+    anchors = ranked.where("rarity <= 2").select("item_id", "version", "rarity", "term", (F.col("phrase") + F.col("slot")).alias("place"))
+    found = index.join(saved(anchors.distinct()), "term").select("doc_key", "item_id", "version", "rarity", "place", F.explode("positions").alias("position"))
+    hits = saved(found.withColumn("at", F.col("position") - F.col("place")).drop("position"))
+
+    def places(rarity: int) -> DataFrame:
         """Where the documents have these terms, as the place that the item's first word would take."""
-        places = ranked.where(F.col("rarity") == rarity).select("item_id", "version", "term", (F.col("phrase") + F.col("slot")).alias("place")).distinct()
-        found = index.join(places, "term").select("doc_key", "item_id", "version", "place", F.explode("positions").alias("position"))
-        return found.select("doc_key", "item_id", "version", F.col("place").alias(f"place{rarity}"), (F.col("position") - F.col("place")).alias(f"at{rarity}"))
+        own = hits.where(F.col("rarity") == rarity).drop("rarity")
+        return own.withColumnsRenamed({"place": f"place{rarity}", "at": f"at{rarity}"})
 
     step = slack + 1
     near = F.explode(F.sequence(F.floor((F.col("at2") - slack) / step), F.floor((F.col("at2") + slack) / step)))
     pairs = ranked.groupBy(*phrase, "n_slots").agg(
         *(F.max(F.when(F.col("rarity") == k, F.col("phrase") + F.col("slot"))).alias(f"place{k}") for k in (1, 2))
     )
-    first = hits(1).withColumn("band", F.floor(F.col("at1") / step))
-    both = first.join(hits(2).withColumn("band", near), ["doc_key", "item_id", "version", "band"]).where(F.abs(F.col("at1") - F.col("at2")) <= slack)
+    first = places(1).withColumn("band", F.floor(F.col("at1") / step))
+    both = first.join(places(2).withColumn("band", near), ["doc_key", "item_id", "version", "band"]).where(F.abs(F.col("at1") - F.col("at2")) <= slack)
     candidates = both.join(pairs, ["item_id", "version", "place1", "place2"]).select("doc_key", *phrase, "n_slots", F.col("at1").alias("at"))
     single = pairs.where("n_slots = 1").select("item_id", "version", "place1", "phrase", "n_slots")
     candidates = candidates.union(
@@ -138,7 +141,8 @@ def find_phrases(documents: DataFrame, items: DataFrame, length: int = PHRASE_WO
     candidates = saved(candidates.distinct())
 
     needed = candidates.join(ranked.select(*phrase, "slot", "term"), phrase)
-    lists = index.join(candidates.select("doc_key").distinct(), "doc_key", "left_semi")
+    # the candidates are the smaller side, but grow with the corpus, so they are never broadcast
+    lists = index.join(candidates.select("doc_key").distinct().hint("shuffle_hash"), "doc_key", "left_semi")
     away = F.array_min(F.transform("positions", lambda p: F.abs(p - F.col("at") - F.col("phrase") - F.col("slot"))))
     checked = needed.join(lists, ["doc_key", "term"]).withColumn("away", away).where(F.col("away") <= slack)
     matches = (
@@ -175,3 +179,10 @@ def contamination(documents: DataFrame, items: DataFrame, length: int = PHRASE_W
 
 def keyed(documents: DataFrame) -> DataFrame:
     return documents.withColumn("doc_key", document_key("doc_id", "text"))
+
+
+def uncontaminated(documents: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
+    """The rows of ``documents`` without an exact match, with their own columns."""
+    matches, _ = find_phrases(keyed(documents.select("doc_id", "text")), items, length)
+    found = matches.where("exact").select("doc_key").distinct()
+    return keyed(documents).join(found, "doc_key", "left_anti").select(documents.columns)
