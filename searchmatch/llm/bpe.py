@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers cut text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Words that a Python worker remembers before it drops those that it has not met since as many before.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 350_000
 DECODED_AT_ONCE = 1 << 16
 
 
