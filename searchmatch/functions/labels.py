@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, then digits with an optional fraction, or a
 # fraction alone ("2.33", "+3", ".5"); "2.", "2,33" and "N/A" are not.
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)\z"
 
 # Grades of 2 or more are relevant.
 RELEVANT_FROM = 2.0
@@ -18,13 +18,13 @@ COVERAGE_CUT = 0.1
 
 def trimmed(text: Column) -> Column:
     """``text`` without leading and trailing white space."""
-    return F.regexp_replace(text, r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$", "")
+    return F.regexp_replace(text, r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+\z", "")
 
 
 def relevance_label(text: Column) -> Column:
     """The grade as a double, or null when the text is not a plain decimal."""
     t = trimmed(text)
-    return F.when(t.rlike(DECIMAL), t.cast("double"))
+    return F.when(t.rlike(DECIMAL), t.try_cast("double"))
 
 
 def relevance_problem(text: Column) -> Column:

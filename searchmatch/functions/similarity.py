@@ -50,7 +50,7 @@ def set_jaccard(a: Column, q: Column) -> Column:
 
 def token_count(tokens: Column) -> Column:
     """Number of tokens, repeats included; null gives 0."""
-    return F.coalesce(F.size(tokens), F.lit(0)).cast("int")
+    return F.coalesce(F.array_size(tokens), F.lit(0)).cast("int")
 
 
 def coverage(common: Column, length: Column) -> Column:

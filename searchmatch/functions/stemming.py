@@ -60,7 +60,7 @@ DOUBLES = ("bb", "dd", "ff", "gg", "mm", "nn", "pp", "rr", "tt")
 
 # A short syllable at the end of a word: non-vowel, vowel, non-vowel other than
 # w, x or Y; or a vowel then a non-vowel forming the whole word.
-_SHORT_SYLLABLE = r"(?s)(^[aeiouy][^aeiouy]$)|([^aeiouy][aeiouy][^aeiouywxY]$)"
+_SHORT_SYLLABLE = r"(?s)(^[aeiouy][^aeiouy]\z)|([^aeiouy][aeiouy][^aeiouywxY]\z)"
 
 
 def _drop(word: Column, n: int) -> Column:
@@ -189,7 +189,7 @@ def add_stem_column(tokens: DataFrame, token_col: str = "token", stem_col: str =
 
     # Step 1c: final y after a non-initial non-vowel becomes i.
     df = df.withColumn(
-        "_w", F.when(w.rlike(r"(?s).[^aeiouy][yY]$"), F.concat(_drop(w, 1), F.lit("i"))).otherwise(w)
+        "_w", F.when(w.rlike(r"(?s).[^aeiouy][yY]\z"), F.concat(_drop(w, 1), F.lit("i"))).otherwise(w)
     )
 
     # Step 2: derivational suffixes in R1.

@@ -22,7 +22,7 @@ SEPARATOR = r"[ \t\n\r\f\x0B]"
 def tokenize(text: Column) -> Column:
     """Lower-case ``text`` and split it into tokens, keeping order and repeats."""
     lowered = F.lower(text)
-    stripped = F.regexp_replace(lowered, SEPARATOR + "+$", "")
+    stripped = F.regexp_replace(lowered, SEPARATOR + r"+\z", "")
     return (
         F.when(text.isNull(), F.lit(None).cast("array<string>"))
         .when(F.length(text) == 0, F.array(F.lit("")))

@@ -208,4 +208,4 @@ def gaussian_mixture(k: int = 2, seed: int = MODEL_SEED) -> GaussianMixture:
 
 
 def lda(k: int = 10, seed: int = MODEL_SEED) -> LDA:
-    return LDA(featuresCol="tf", k=k, seed=seed, maxIter=20, topicDistributionCol="_topics")
+    return LDA(featuresCol="tf", k=k, seed=seed, maxIter=20, subsamplingRate=1.0, topicDistributionCol="_topics")

@@ -3,7 +3,7 @@
 A plain shuffle join sends every row of a key to one task. When one product
 holds a third of all judgments, that task does a third of the work. Here the
 hot keys are found first with a combined count (a bounded result: at most
-``max_hot_keys`` rows, so it is safe to broadcast), their rows on the large
+one row per partition, so it is safe to broadcast), their rows on the large
 side are spread over several salt values, and the matching rows of the small
 side are copied once per salt value. Other keys keep salt 0 and join as usual.
 """
@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def hot_keys(
-    big: DataFrame, key: str, partitions: int, max_hot_keys: int = 1024
-) -> DataFrame | None:
+def hot_keys(big: DataFrame, key: str, partitions: int) -> DataFrame | None:
     """Keys of ``big`` holding more rows than one task should take, with a salt count.
 
     Returns a small DataFrame (key, n_salts), or None when no key is hot.
@@ -28,12 +26,8 @@ def hot_keys(
     if total == 0:
         return None
     per_task = max(1, total // max(1, partitions))
-    rows = (
-        counts.where(F.col("n") > per_task)
-        .orderBy(F.col("n").desc())
-        .limit(max_hot_keys)
-        .collect()
-    )
+    # fewer than ``partitions`` keys can hold more than one task's share
+    rows = counts.where(F.col("n") > per_task).collect()
     if not rows:
         return None
     spark = SparkSession.getActiveSession() or big.sparkSession

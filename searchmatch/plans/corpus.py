@@ -48,6 +48,10 @@ EXACT13 = (
 SIM9 = ALL16[:9]
 
 
+#: Tasks that train word vectors together. The vectors depend on it, so it is the same on every cluster.
+WORD2VEC_PARTITIONS = 8
+
+
 class Corpus:
     """Inputs and derived tables of one relevance data set."""
 
@@ -58,16 +62,14 @@ class Corpus:
         workspace: Workspace | None = None,
         num_buckets: int = weighting.NUM_BUCKETS,
         seed: int = DEFAULT_SEED,
-        word2vec_partitions: int | None = None,
+        word2vec_partitions: int = WORD2VEC_PARTITIONS,
     ):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.ws = workspace or Workspace.for_inputs(spark, self.data_dir, INPUT_TABLES)
         self.num_buckets = num_buckets
         self.seed = seed
-        self.word2vec_partitions = word2vec_partitions or max(
-            1, min(8, spark.sparkContext.defaultParallelism)
-        )
+        self.word2vec_partitions = word2vec_partitions
 
     # ------------------------------------------------------------------ inputs
     @property

@@ -25,20 +25,18 @@ from searchmatch.sources.tables import JUDGMENTS, PENDING_PAIRS, table_path
 from searchmatch.streaming.batches import BatchFolderSink
 
 
-def stream_source(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 16) -> DataFrame:
-    """A file stream of table ``name``, a few files per micro-batch, oldest first.
+def stream_source(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream of table ``name``, oldest files first; ``files_per_batch`` limits a micro-batch.
 
     The last character of the path is written as a one-letter glob class so a
     table stored as one file and a table stored as a folder both resolve.
     """
     path = table_path(data_dir, name)
     pattern = path[:-1] + f"[{path[-1]}]"
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .parquet(pattern)
-    )
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern)
 
 
 def run_to_end(query) -> None:
