@@ -106,7 +106,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = F.col("personal_data")
     patterns = F.filter(found, lambda s: s["kind"].isin(*pii.PATTERN_KINDS))
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(found, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.PATTERN_KINDS]
+    counts = [F.size(F.array_remove(F.transform(found, lambda s: F.when(s["kind"] == kind, 1).otherwise(0)), 0)).cast("long").alias(f"n_{kind}") for kind in pii.PATTERN_KINDS]
     documents = table(spark, sf_dir, "documents").select("doc_id", "text")
     return pii.find_personal_data(documents).select(
         "doc_id", *counts, sha256(places(patterns)).alias("base_sha256"), places(found).alias("spans")
