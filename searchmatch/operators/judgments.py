@@ -70,17 +70,13 @@ def latest_per_pair(valid: DataFrame) -> DataFrame:
 JUDGMENT_LOG_COLUMNS = ("id", "product_uid", "search_term", "label", "judged_at")
 
 
-def merge_judgment_log(log: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Add a batch of usable judgments to the log of judgments already merged.
-
-    The log holds one row per id, so merging the same batch twice, or batches
-    in any order, leaves the same log and therefore the same pair table.
-    """
-    incoming = one_per_id(batch.select(*JUDGMENT_LOG_COLUMNS))
-    if log is None:
-        return incoming
-    new_rows = incoming.join(log.select("id"), "id", "left_anti")
-    return log.select(*JUDGMENT_LOG_COLUMNS).unionByName(new_rows)
+def combine_latest(pairs: DataFrame, added: DataFrame) -> DataFrame:
+    """One table of two from ``latest_per_pair`` that were built from different judgment ids."""
+    latest = F.max(F.struct("judged_at", "id", "label")).alias("latest")
+    grouped = pairs.unionByName(added).groupBy("product_uid", "search_term").agg(
+        latest, F.sum("n_judgments").alias("n_judgments")
+    )
+    return grouped.select("product_uid", "search_term", "latest.id", "latest.label", "latest.judged_at", "n_judgments")
 
 
 def label_distribution(labels: DataFrame) -> DataFrame:

@@ -62,24 +62,26 @@ def document_frequencies(docs: DataFrame, tf_col: str, weight_col: str | None =
     )
 
 
-def idf_table(frequencies: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
-    """(field, bucket, n_docs, df, idf) for every field and every bucket.
+def idf_table(frequencies: DataFrame, fields: tuple[str, ...], num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """(field, bucket, n_docs, df, idf) for each of ``fields`` and every bucket.
 
     ``frequencies`` has (field, bucket, df) from ``document_frequencies``; idf is
-    ln((N+1)/(df+1)) with no minimum frequency, so unseen buckets get ln(N+1).
+    ln((N+1)/(df+1)) with no minimum frequency, so unseen buckets get ln(N+1)
+    and all buckets of a field without documents get 0.
     """
     totals = frequencies.where(F.col("bucket") == _ALL_DOCS).select("field", F.col("df").alias("n_docs"))
     per_field = frequencies.where(F.col("bucket") != _ALL_DOCS)
-    all_buckets = F.sequence(F.lit(0), F.lit(num_buckets - 1))
-    # One row per field (a handful), expanded to every bucket id.
+    buckets = frequencies.sparkSession.range(num_buckets).select(
+        F.explode(F.array(*map(F.lit, fields))).alias("field"), F.col("id").cast("int").alias("bucket")
+    )
+    # ``totals`` has at most one row per field.
     return (
-        F.broadcast(totals)
-        .select("field", "n_docs", F.explode(all_buckets).alias("bucket"))
+        buckets.join(F.broadcast(totals), "field", "left")
         .join(per_field, ["field", "bucket"], "left")
         .select(
             "field",
             "bucket",
-            F.col("n_docs").cast("long").alias("n_docs"),
+            F.coalesce(F.col("n_docs"), F.lit(0)).cast("long").alias("n_docs"),
             F.coalesce(F.col("df"), F.lit(0)).cast("long").alias("df"),
         )
         .withColumn("idf", F.log((F.col("n_docs") + 1.0) / (F.col("df") + 1.0)))
@@ -91,7 +93,7 @@ def fit_idf(
 ) -> DataFrame:
     """(bucket, n_docs, df, idf) for every bucket of one population."""
     freq = document_frequencies(docs, tf_col, weight_col).withColumn("field", F.lit(""))
-    return idf_table(freq, num_buckets).drop("field")
+    return idf_table(freq, ("",), num_buckets).drop("field")
 
 
 def idf_vector(idf_table: DataFrame, num_buckets: int = NUM_BUCKETS):

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from searchmatch.operators import catalog, judgments
 from searchmatch.plans.corpus import corpus_for
+from searchmatch.plans.merges import PairTable
+from searchmatch.plans.workspace import Workspace
 
 
 def judgment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +27,8 @@ def judgment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_judgments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (product, exact search text) with its latest usable judgment, via an upsert."""
-    from searchmatch.plans.merges import PairTable
-
-    c = corpus_for(spark, data_dir)
-    table = PairTable(c.ws, "latest_judgments")
-    return table.upsert(c.valid)
+    table = PairTable(Workspace.for_state(spark, data_dir), "latest_judgments")
+    return table.upsert(corpus_for(spark, data_dir).valid)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +47,18 @@ def attribute_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_for(spark, data_dir).attribute_docs
 
 
+def attribute_name_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely each attribute name is used and spelt, to clean the attribute feed."""
+    return catalog.attribute_name_stats(corpus_for(spark, data_dir).attributes)
+
+
+def sort_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute names and values of all products, numbered in the order of their keys as text."""
+    c = corpus_for(spark, data_dir)
+    ordered = c.ws.table("products_in_order", lambda: catalog.in_text_order(catalog.attribute_parts(c.attributes)))
+    return catalog.with_positions(ordered)
+
+
 def description_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with more than one description row."""
     return catalog.description_duplicates(corpus_for(spark, data_dir).descriptions)
@@ -161,3 +172,23 @@ TRAIN_TEST_SPLIT_SQL = _USABLE + """
     FROM labelled
     WHERE label IS NOT NULL AND product_uid IN (SELECT product_uid FROM descriptions)
 """
+
+ATTRIBUTE_NAME_STATS_SQL = """
+SELECT rtrim(lower(name), ' ') AS attribute_name,
+       count(DISTINCT product_uid) AS n_products,
+       count(DISTINCT value) AS n_values,
+       count(DISTINCT name) AS n_spellings
+FROM product_attributes
+WHERE product_uid IS NOT NULL AND name IS NOT NULL
+GROUP BY 1
+"""
+
+SORT_BY_PRODUCT_SQL = """
+SELECT row_number() OVER (ORDER BY CAST(product_uid AS VARCHAR)) AS position,
+       product_uid,
+       coalesce(string_agg(DISTINCT name, ' ' ORDER BY name), '') AS name,
+       coalesce(string_agg(DISTINCT value, ' ' ORDER BY value), '') AS value
+FROM product_attributes
+WHERE product_uid IS NOT NULL
+GROUP BY product_uid
+"""

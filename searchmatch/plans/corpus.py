@@ -255,7 +255,7 @@ class Corpus:
                     weighting.document_frequencies(tf, "_tf", weight).select(F.lit(field).alias("field"), "bucket", "df")
                 )
             freq = parts[0].unionByName(parts[1]).unionByName(parts[2])
-            return weighting.idf_table(freq, n)
+            return weighting.idf_table(freq, FIELDS, n)
 
         return self.ws.table("idf_statistics", build)
 
@@ -518,12 +518,13 @@ FEATURE_TABLE_COLUMNS = (
     "id", "product_uid", *ALL16, "label", "title_tfidf", "search_tfidf", "title_w2v", "search_w2v",
 )
 
-_CORPORA: dict[tuple[int, str], Corpus] = {}
+_CORPORA: dict[tuple[str, str], Corpus] = {}
 
 
 def corpus_for(spark: SparkSession, data_dir: str) -> Corpus:
-    """The corpus of ``data_dir`` in this session, built once and reused."""
-    key = (id(spark), data_dir.rstrip("/"))
-    if key not in _CORPORA:
-        _CORPORA[key] = Corpus(spark, data_dir)
+    """The corpus of ``data_dir``, reused for as long as its input files stay the same."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    workspace = Workspace.for_inputs(spark, key[1], INPUT_TABLES)
+    if key not in _CORPORA or _CORPORA[key].ws.root != workspace.root:
+        _CORPORA[key] = Corpus(spark, data_dir, workspace)
     return _CORPORA[key]

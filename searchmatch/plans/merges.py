@@ -1,17 +1,19 @@
 """A pair table kept up to date by merging batches of judgments.
 
-The table is a function of the set of judgments merged so far, which is kept
-as a log with one row per id. Merging a batch appends its new ids to the log
-and rebuilds the pair table from it, so a repeated batch, or batches in any
-order, give the same table. Each merge writes a new numbered version of the
-log; readers take the newest completely written version.
+Each merge saves the judgments whose ids are new as one numbered batch, and
+then the pair table that they give together with the one before. A repeated
+batch adds nothing, and batches in any order give the same table.
+
+Two merges at the same time aim for the same number. The one that comes second
+finds it taken and merges again on top of the first, so neither is lost. A pair
+table that a stopped merge left unwritten is built from its batch when next read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from searchmatch.operators.judgments import JUDGMENT_LOG_COLUMNS, latest_per_pair, merge_judgment_log
+from searchmatch.operators.judgments import JUDGMENT_LOG_COLUMNS, combine_latest, latest_per_pair, one_per_id
 from searchmatch.plans.workspace import Workspace
 
 
@@ -22,32 +24,39 @@ class PairTable:
         self.ws = workspace
         self.name = name
 
-    def _version_name(self, n: int) -> str:
-        return f"{self.name}/log/v{n:06d}"
+    def _batch_name(self, n: int) -> str:
+        return f"{self.name}/batches/v{n:06d}"
 
     def latest_version(self) -> int:
         n = 0
-        while self.ws.is_complete(self._version_name(n + 1)):
+        while self.ws.is_complete(self._batch_name(n + 1)):
             n += 1
         return n
 
-    def log(self) -> DataFrame | None:
-        n = self.latest_version()
-        if n == 0:
-            return None
-        return self.ws.spark.read.parquet(self.ws.path(self._version_name(n)))
+    def _batches(self, *numbers: int) -> DataFrame:
+        return self.ws.spark.read.parquet(*[self.ws.path(self._batch_name(n)) for n in numbers])
 
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Merge usable judgments in ``batch`` and return the pair table."""
-        current = self.log()
-        merged = merge_judgment_log(current, batch.select(*JUDGMENT_LOG_COLUMNS))
-        staging = self.ws.staging_path(self.name)
-        merged.write.parquet(staging)
-        self.ws.publish(staging, self._version_name(self.latest_version() + 1))
-        return self.table()
-
-    def table(self) -> DataFrame:
-        log = self.log()
-        if log is None:
+        incoming = one_per_id(batch.select(*JUDGMENT_LOG_COLUMNS))
+        while True:
+            n = self.latest_version()
+            new = incoming.join(self._batches(*range(1, n + 1)).select("id"), "id", "left_anti") if n else incoming
+            staging = self.ws.staging_path(self.name)
+            new.write.parquet(staging)
+            if n and self.ws.spark.read.parquet(staging).isEmpty():
+                return self.table(n)
+            if self.ws.publish(staging, self._batch_name(n + 1)):
+                return self.table(n + 1)
+
+    def table(self, version: int | None = None) -> DataFrame:
+        """The pair table after merge number ``version``, by default the last one."""
+        n = self.latest_version() if version is None else version
+        if n == 0:
             raise ValueError(f"{self.name} has no merged judgments yet")
-        return latest_per_pair(log)
+
+        def build() -> DataFrame:
+            added = latest_per_pair(self._batches(n))
+            return combine_latest(self.table(n - 1), added) if n > 1 else added
+
+        return self.ws.table(f"{self.name}/pairs/v{n:06d}", build)

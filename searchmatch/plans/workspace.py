@@ -19,6 +19,7 @@ import hashlib
 import os
 import uuid
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@cache
 def _code_fingerprint() -> str:
     digest = hashlib.sha256()
     for folder, _, files in sorted(os.walk(_PACKAGE_DIR)):
@@ -114,6 +116,12 @@ class Workspace:
         key = input_fingerprint(spark, data_dir, tables)
         return cls(spark, f"{checkpoint_root(spark)}/searchmatch/{key}")
 
+    @classmethod
+    def for_state(cls, spark: SparkSession, data_dir: str) -> "Workspace":
+        """What grows with an input folder (merged tables, streams) and outlives changes of its files."""
+        key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:24]
+        return cls(spark, f"{checkpoint_root(spark)}/searchmatch/state/{key}")
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -123,23 +131,28 @@ class Workspace:
     def staging_path(self, name: str) -> str:
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
 
-    def publish(self, staging: str, name: str) -> None:
-        """Move a completely written folder into place (first writer wins).
+    def publish(self, staging: str, name: str) -> bool:
+        """Move a completely written folder into place; False if another writer was first.
 
         If another writer published the same table in the meantime, some file
         systems move the staging folder inside the published one instead of
         failing; that nested copy was written by this run and is removed.
         """
+        if self.is_complete(name):
+            return False
+        self.files.mkdirs(self.path(name).rsplit("/", 1)[0])
+        first = self._move(staging, self.path(name))
         if not self.is_complete(name):
-            parent = self.path(name).rsplit("/", 1)[0]
-            self.files.mkdirs(parent)
-            self._move(staging, self.path(name))
+            raise OSError(f"could not move {staging} to {self.path(name)}")
+        return first
 
-    def _move(self, staging: str, target: str) -> None:
-        self.files.rename(staging, target)
+    def _move(self, staging: str, target: str) -> bool:
+        moved = self.files.rename(staging, target)
         nested = f"{target}/{staging.rsplit('/', 1)[1]}"
         if self.files.exists(nested):
             self.files.delete(nested)
+            return False
+        return moved
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Read saved table ``name``, building and saving it first if needed."""

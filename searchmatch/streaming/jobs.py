@@ -4,9 +4,11 @@ Each job reads its input table as a file stream in file order, drops repeated
 deliveries of an id with Spark's checkpointed deduplication state (every id
 seen is remembered, however far apart the copies arrive), and hands each
 micro-batch to ``foreachBatch``, which appends to folder-per-batch sinks. The
-checkpoint and the sinks live in the corpus workspace, so a restarted job
-resumes where it stopped and never counts an id twice. No watermark drops
-late rows: lateness only decides which earlier day a row updates.
+checkpoint and the sinks of a judgment stream stay where they are when files
+are added, so a restarted job reads only the new ones and never counts an id
+twice. Scores of pending pairs depend on all judgments, so they start anew
+when these change. No watermark drops late rows: lateness only decides which
+earlier day a row updates.
 
 For large id spaces, run with the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) so the deduplication state
@@ -21,8 +23,9 @@ from pyspark.sql import functions as F
 from searchmatch.functions.labels import binarize, relevance_label, relevance_problem
 from searchmatch.plans.corpus import corpus_for
 from searchmatch.plans.scoring import SCORE_SCHEMA, PairScorer
+from searchmatch.plans.workspace import Workspace
 from searchmatch.sources.tables import JUDGMENTS, PENDING_PAIRS, table_path
-from searchmatch.streaming.batches import BatchFolderSink
+from searchmatch.streaming.batches import BatchFolderSink, stream_folder
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -57,9 +60,10 @@ DAILY_PARTIAL_SCHEMA = "day date, n bigint, sum_label double, sum_relevant doubl
 
 def ingest_judgments(spark: SparkSession, data_dir: str, source: DataFrame | None = None, name: str = "judgment_ingest"):
     """Run the ingest stream to the end; returns (clean sink, quarantine sink)."""
-    c = corpus_for(spark, data_dir)
-    clean = BatchFolderSink(c.ws, f"streams/{name}/clean")
-    quarantine = BatchFolderSink(c.ws, f"streams/{name}/quarantine")
+    ws = Workspace.for_state(spark, data_dir)
+    folder = f"streams/{name}" if source is not None else stream_folder(ws, name, table_path(data_dir, "judgments"))
+    clean = BatchFolderSink(ws, f"{folder}/clean")
+    quarantine = BatchFolderSink(ws, f"{folder}/quarantine")
     stream = source if source is not None else stream_source(spark, data_dir, "judgments", JUDGMENTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -85,7 +89,7 @@ def ingest_judgments(spark: SparkSession, data_dir: str, source: DataFrame | Non
     query = (
         stream.dropDuplicates(["id"])
         .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", c.ws.path(f"streams/{name}/checkpoint"))
+        .option("checkpointLocation", ws.path(f"{folder}/checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
@@ -107,8 +111,9 @@ def stream_judgment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_relevance(spark: SparkSession, data_dir: str, source: DataFrame | None = None, name: str = "daily_relevance") -> DataFrame:
     """Run the daily stream to the end and return the per-day table."""
-    c = corpus_for(spark, data_dir)
-    partials = BatchFolderSink(c.ws, f"streams/{name}/partials")
+    ws = Workspace.for_state(spark, data_dir)
+    folder = f"streams/{name}" if source is not None else stream_folder(ws, name, table_path(data_dir, "judgments"))
+    partials = BatchFolderSink(ws, f"{folder}/partials")
     stream = source if source is not None else stream_source(spark, data_dir, "judgments", JUDGMENTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -128,7 +133,7 @@ def daily_relevance(spark: SparkSession, data_dir: str, source: DataFrame | None
     query = (
         stream.dropDuplicates(["id"])
         .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", c.ws.path(f"streams/{name}/checkpoint"))
+        .option("checkpointLocation", ws.path(f"{folder}/checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
@@ -153,16 +158,21 @@ def score_pending_stream(spark: SparkSession, data_dir: str, source: DataFrame |
     """Run the pending-pair scoring stream to the end and return the sink."""
     c = corpus_for(spark, data_dir)
     scorer = PairScorer(c)
-    sink = BatchFolderSink(c.ws, f"streams/{name}/scores")
+    folder = f"streams/{name}" if source is not None else stream_folder(c.ws, name, table_path(data_dir, "pending_pairs"))
+    sink = BatchFolderSink(c.ws, f"{folder}/scores")
     stream = source if source is not None else stream_source(spark, data_dir, "pending_pairs", PENDING_PAIRS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sink.write(scorer.score(batch.select("id", "product_uid", "product_title", "search_term")), batch_id)
+        pairs = batch.select("id", "product_uid", "product_title", "search_term").persist()
+        try:
+            sink.write(scorer.score(pairs), batch_id)
+        finally:
+            pairs.unpersist()
 
     query = (
         stream.dropDuplicates(["id"])
         .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", c.ws.path(f"streams/{name}/checkpoint"))
+        .option("checkpointLocation", c.ws.path(f"{folder}/checkpoint"))
         .trigger(availableNow=True)
         .start()
     )

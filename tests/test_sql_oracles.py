@@ -15,6 +15,8 @@ CASES = {
     "product_judgment_stats": (cleaning.product_judgment_stats, cleaning.PRODUCT_JUDGMENT_STATS_SQL),
     "latest_judgments": (cleaning.latest_judgments, cleaning.LATEST_JUDGMENTS_SQL),
     "attribute_documents": (cleaning.attribute_documents, cleaning.ATTRIBUTE_DOCUMENTS_SQL),
+    "attribute_name_stats": (cleaning.attribute_name_stats, cleaning.ATTRIBUTE_NAME_STATS_SQL),
+    "sort_by_product": (cleaning.sort_by_product, cleaning.SORT_BY_PRODUCT_SQL),
     "description_duplicates": (cleaning.description_duplicates, cleaning.DESCRIPTION_DUPLICATES_SQL),
     "orphan_judgments": (cleaning.orphan_judgments, cleaning.ORPHAN_JUDGMENTS_SQL),
     "joined_pairs": (cleaning.joined_pairs, cleaning.JOINED_PAIRS_SQL),
