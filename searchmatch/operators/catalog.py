@@ -78,14 +78,22 @@ def description_duplicates(descriptions: DataFrame) -> DataFrame:
     return per_product.where(F.col("n_rows") >= 2)
 
 
-def joined_pairs(labels: DataFrame, descriptions: DataFrame, attribute_docs: DataFrame) -> DataFrame:
+def joined_pairs(
+    labels: DataFrame, descriptions: DataFrame, attribute_docs: DataFrame, hot: DataFrame | None
+) -> DataFrame:
     """Pairs with the description text of their row and the product's attribute text."""
     products = descriptions.join(attribute_docs, "product_uid", "left")
-    pairs = salted_join(labels, products, "product_uid", ["id"], "inner")
+    pairs = salted_join(labels, products, "product_uid", ["id"], "inner", hot)
     return pairs.select("id", "product_uid", "label", "product_description", "attributes")
 
 
-def orphan_judgments(labels: DataFrame, descriptions: DataFrame) -> DataFrame:
+def with_described(labels: DataFrame, descriptions: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """``labels`` with ``described``: whether the product has a description row."""
+    products = descriptions.select("product_uid").distinct().withColumn("_found", F.lit(True))
+    joined = salted_join(labels, products, "product_uid", ["id"], "left", hot)
+    return joined.withColumn("described", F.col("_found").isNotNull()).drop("_found")
+
+
+def orphan_judgments(labels: DataFrame, descriptions: DataFrame, hot: DataFrame | None) -> DataFrame:
     """Usable judgments whose product has no description row at all."""
-    described = descriptions.select("product_uid")
-    return labels.join(described, "product_uid", "left_anti").select("id", "product_uid")
+    return with_described(labels, descriptions, hot).where(~F.col("described")).select("id", "product_uid")

@@ -41,20 +41,15 @@ def salted_join(
     small: DataFrame,
     key: str,
     row_id: list[str],
-    how: str = "inner",
-    partitions: int | None = None,
-    hot: DataFrame | None = None,
+    how: str,
+    hot: DataFrame | None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``key``, spreading hot keys over several tasks.
 
     ``row_id`` names columns of ``big`` that pick a row's salt deterministically.
-    ``how`` is "inner" or "left" (rows of ``big`` are kept).
+    ``how`` is "inner" or "left" (rows of ``big`` are kept). ``hot`` comes from
+    ``hot_keys``; None means that no key is hot.
     """
-    spark = big.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if hot is None:
-        hot = hot_keys(big, key, partitions)
     if hot is None:
         return big.join(small.hint("merge"), key, how)
     hot_b = F.broadcast(hot)

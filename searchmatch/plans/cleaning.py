@@ -67,13 +67,13 @@ def description_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def joined_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable judgments joined to description rows and attribute texts."""
     c = corpus_for(spark, data_dir)
-    return catalog.joined_pairs(c.labels, c.descriptions.drop("desc_row"), c.attribute_docs)
+    return catalog.joined_pairs(c.labels, c.descriptions.drop("desc_row"), c.attribute_docs, c.hot_products)
 
 
 def orphan_judgments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable judgments of products with no description row."""
     c = corpus_for(spark, data_dir)
-    return catalog.orphan_judgments(c.labels, c.descriptions)
+    return catalog.orphan_judgments(c.labels, c.descriptions, c.hot_products)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +81,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     from searchmatch.operators.models import split_side
 
     c = corpus_for(spark, data_dir)
-    with_pairs = c.labels.join(c.descriptions.select("product_uid").distinct(), "product_uid", "left_semi")
-    return with_pairs.select("id", split_side(F.col("id")).alias("split"))
+    labels = catalog.with_described(c.labels, c.descriptions, c.hot_products)
+    return labels.where("described").select("id", split_side(F.col("id")).alias("split"))
 
 
 # Expected-result SQL (DuckDB dialect) over views named like the input tables. Tests

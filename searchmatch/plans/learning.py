@@ -76,12 +76,13 @@ def regression_sweep(spark: SparkSession, data_dir: str, model: str = "linear")
     """Test mean squared error of one model for each feature set 1 to 25."""
     # The saved feature table is read back for each set, pruned to that set's columns.
     ft = corpus_for(spark, data_dir).feature_table.withColumn("_split", split_side(F.col("id")))
+    sizes = {r["_split"]: r["count"] for r in ft.groupBy("_split").count().collect()}
+    n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
 
     def fit_one(set_id: int):
         data = assemble(ft, feature_set(set_id)).select("label", "features", "_split")
         train = data.where(F.col("_split") == "train")
         test = data.where(F.col("_split") == "test")
-        n_train, n_test = train.count(), test.count()
         fitted = models.regressor(model, set_width(set_id), n_rows=n_train).fit(train)
         mse = fitted.transform(test).agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
         return (model, set_id, n_train, n_test, float(mse) if mse is not None else None)
