@@ -99,15 +99,23 @@ class Corpus:
         return catalog.attribute_documents(self.attributes)
 
     # -------------------------------------------------------------- vocabulary
+    @cached_property
+    def judgment_vocabulary(self) -> DataFrame:
+        """(token, stem, n_occurrences) of titles and queries alone, so their stems need no other table."""
+        return self.ws.table(
+            "judgment_vocabulary",
+            lambda: vocabulary.build_vocabulary(
+                [vocabulary.token_occurrences(judgments.one_per_id(self.judgments), ["product_title", "search_term"])]
+            ),
+        )
+
     @cached_property
     def vocabulary(self) -> DataFrame:
         """(token, stem, n_occurrences), saved for later text jobs to join to."""
 
         def build():
             occ = [
-                vocabulary.token_occurrences(
-                    judgments.one_per_id(self.judgments), ["product_title", "search_term"]
-                ),
+                self.judgment_vocabulary.select("token", "n_occurrences"),
                 vocabulary.token_occurrences(self.descriptions, ["product_description"]),
                 vocabulary.token_occurrences(self.attribute_docs, ["attributes"]),
             ]
@@ -128,8 +136,8 @@ class Corpus:
                 judgments.one_per_id(self.judgments),
                 ["id"],
                 {"title_stems": "product_title", "query_stems": "search_term"},
-                self.vocabulary,
-                self.broadcast_vocabulary,
+                self.judgment_vocabulary,
+                self.judgment_vocabulary.count() <= vocabulary.BROADCAST_VOCABULARY_ROWS,
                 carry=["product_uid"],
             ),
         )
@@ -377,10 +385,28 @@ class Corpus:
 
         return self.ws.table("pair_features", build)
 
+    @cached_property
+    def title_coverage(self) -> DataFrame:
+        """(id, product_uid, label, relevant, title_ratio) of every pair, saved.
+
+        It needs only judgments and the products of description rows, so jobs on
+        title coverage don't wait for the other features.
+        """
+
+        def build():
+            length = S.token_count(F.col("query_stems"))
+            common = S.common_words(F.col("title_stems"), F.col("query_stems"))
+            per_judgment = self.labelled_stems.select(
+                "id", "product_uid", "label", "relevant", S.coverage(common, length).alias("title_ratio")
+            )
+            pairs = self._pair_join(per_judgment, self.descriptions.select("product_uid"))
+            return pairs.select("id", "product_uid", "label", "relevant", "title_ratio")
+
+        return self.ws.table("title_coverage", build)
+
     @property
     def threshold_predictions(self) -> DataFrame:
-        pf = self.pair_features
-        return pf.select(
+        return self.title_coverage.select(
             "id",
             "product_uid",
             "title_ratio",

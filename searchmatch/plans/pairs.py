@@ -140,7 +140,7 @@ def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isotonic_title_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-decreasing least-squares calibration of title coverage to the label."""
-    return evaluation.isotonic_fit(_pairs(spark, data_dir), "title_ratio", "label")
+    return evaluation.isotonic_fit(corpus_for(spark, data_dir).title_coverage, "title_ratio", "label")
 
 
 def silhouette_by_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def silhouette_by_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_baseline_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of predicting the training mean label."""
-    p = _pairs(spark, data_dir).select("label", split_side(F.col("id")).alias("split"))
+    p = corpus_for(spark, data_dir).title_coverage.select("label", split_side(F.col("id")).alias("split"))
     stats = p.agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "test").alias("n_test"),

@@ -68,6 +68,14 @@ def test_evaluation_of_the_catalogue(spark, catalogue):
     assert pairs.threshold_weighted_f1(spark, catalogue).first().weighted_f1 == pytest.approx(0.6)
 
 
+def test_title_coverage_builds_no_other_features(spark, catalogue):
+    corpus = Corpus(spark, catalogue)
+    found = {r.id: r.title_ratio for r in corpus.title_coverage.collect()}
+    assert found == {i: ratio[0] for i, (_, _, _, ratio, _) in EXPECTED.items()}
+    saved = [name for name in ("vocabulary", "attribute_stems", "idf_statistics", "pair_features") if corpus.ws.is_complete(name)]
+    assert saved == []
+
+
 def test_idf_populations(spark, catalogue):
     stats = Corpus(spark, catalogue).idf_statistics
     n = {r.field: r.n_docs for r in stats.select("field", "n_docs").distinct().collect()}
