@@ -134,3 +134,11 @@ def test_cross_validation_picks_the_smallest_error(spark, data):
     rows = learning.cross_validate_ridge(spark, data).collect()
     assert all(r.mean_mse == pytest.approx(sum(r.fold_mse) / 3) for r in rows)
     assert [r.mean_mse for r in rows if r.best] == [min(r.mean_mse for r in rows)]
+
+
+def test_regression_sweep_scores_every_feature_set(spark, data):
+    rows = learning.regression_sweep(spark, data).collect()
+    baseline = pairs.mean_baseline_mse(spark, data).first()
+    assert sorted(r.set_id for r in rows) == list(range(1, 26))
+    assert {(r.n_train, r.n_test) for r in rows} == {(baseline.n_train, baseline.n_test)}
+    assert all(math.isfinite(r.mse) and r.mse >= 0 for r in rows)
