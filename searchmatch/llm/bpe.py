@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 #: How byte-level tokenizers cut text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words that a Python worker remembers before it drops those that it has not met since as many before.
+#: Words that a task remembers before it drops those that it has not met since as many before.
 REMEMBERED_WORDS = 350_000
 DECODED_AT_ONCE = 1 << 16
 
@@ -151,9 +151,9 @@ def decode_ids(ids: bytes, pieces: list[bytes]) -> str:
 
 
 @cache
-def encoder(specification: str) -> Encoder:
-    """One for each Python worker and tokenizer."""
-    return Encoder(Merges(specification))
+def tokenizer(specification: str) -> Merges:
+    """One for each Python worker and tokenizer file."""
+    return Merges(specification)
 
 
 def read_tokenizer(path: str) -> str:
@@ -166,9 +166,10 @@ def encode(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
     """Binary column of token ids, four bytes each, little-endian."""
     shared = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
-    def run(texts: pa.Array) -> pa.Array:
-        use = encoder(shared.value)
-        return pa.array((use.encode(x.as_py() or "") for x in texts), pa.binary())
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        use = Encoder(tokenizer(shared.value))
+        for texts in batches:
+            yield pa.array((use.encode(x.as_py() or "") for x in texts), pa.binary())
 
     return F.arrow_udf(run, "binary")(text)
 
@@ -178,7 +179,7 @@ def decode(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
     shared = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def run(rows: pa.Array) -> pa.Array:
-        pieces = encoder(shared.value).merges.pieces
+        pieces = tokenizer(shared.value).pieces
         return pa.array((decode_ids(x.as_py() or b"", pieces) for x in rows), pa.string())
 
     return F.arrow_udf(run, "string")(ids)
@@ -187,7 +188,17 @@ def decode(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
 def round_trip(spark: SparkSession, documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """All columns of ``documents``, with ``token_ids`` and the ``decoded_text`` that they give back.
 
-    Columns of ``documents`` with these two names are replaced.
+    Columns of ``documents`` with these two names are replaced. Both come from one pass over the texts.
     """
-    encoded = documents.withColumn("token_ids", encode(spark, F.col("text"), tokenizer_path))
-    return encoded.withColumn("decoded_text", decode(spark, F.col("token_ids"), tokenizer_path))
+    shared = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        use = Encoder(tokenizer(shared.value))
+        for texts in batches:
+            ids = pa.array((use.encode(x.as_py() or "") for x in texts), pa.binary())
+            decoded = pa.array((decode_ids(x.as_py(), use.merges.pieces) for x in ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded_text"])
+
+    both = F.arrow_udf(run, "struct<token_ids:binary,decoded_text:string>")("text")
+    found = documents.withColumn("token_ids", both)
+    return found.withColumns({name: F.col("token_ids")[name] for name in ("token_ids", "decoded_text")})

@@ -36,7 +36,7 @@ def test_ids_and_decoded_texts_match_the_tokenizers_library(spark, expected):
 
 
 def test_ids_that_are_no_whole_text_decode_with_replacement_characters(expected):
-    pieces = bpe.encoder(bpe.read_tokenizer(PATH)).merges.pieces
+    pieces = bpe.tokenizer(bpe.read_tokenizer(PATH)).pieces
     ids = expected.encode("日本😀é").ids
     for cut in range(len(ids)):
         for part in (ids[cut:], ids[:cut]):
