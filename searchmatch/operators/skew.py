@@ -21,8 +21,11 @@ def hot_keys(big: DataFrame, key: str, partitions: int) -> DataFrame | None:
 
     Returns a small DataFrame (key, n_salts), or None when no key is hot.
     """
-    counts = big.groupBy(key).agg(F.count("*").alias("n"))
-    total = big.count()
+    return hot_counts(big.groupBy(key).agg(F.count("*").alias("n")), key, big.count(), partitions)
+
+
+def hot_counts(counts: DataFrame, key: str, total: int, partitions: int) -> DataFrame | None:
+    """``hot_keys`` from the rows ``n`` of each key and of all keys together."""
     if total == 0:
         return None
     per_task = max(1, total // max(1, partitions))
@@ -30,9 +33,9 @@ def hot_keys(big: DataFrame, key: str, partitions: int) -> DataFrame | None:
     rows = counts.where(F.col("n") > per_task).collect()
     if not rows:
         return None
-    spark = SparkSession.getActiveSession() or big.sparkSession
+    spark = SparkSession.getActiveSession() or counts.sparkSession
     data = [(r[key], int(math.ceil(r["n"] / per_task))) for r in rows]
-    schema = f"{key} {big.schema[key].dataType.simpleString()}, n_salts int"
+    schema = f"{key} {counts.schema[key].dataType.simpleString()}, n_salts int"
     return spark.createDataFrame(data, schema)
 
 

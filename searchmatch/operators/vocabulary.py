@@ -4,8 +4,8 @@ Stemming runs once per distinct token: every document's filtered tokens are
 exploded, counted per token (combined map-side), and the distinct tokens get
 their Porter2 stems as column expressions. Documents then look their stems up
 by joining to that table and regrouping by document key, keeping positions so
-order and repeats survive. The vocabulary is broadcast only when its row count
-is under a limit; larger vocabularies use a shuffle join.
+order and repeats survive. Tokens that stand in a large share of all texts are
+spread over several tasks.
 """
 
 from __future__ import annotations
@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from searchmatch.functions.stemming import add_stem_column
 from searchmatch.functions.text import filtered_tokens
-
-# Largest vocabulary (rows) that is broadcast to every task for the stem lookup.
-BROADCAST_VOCABULARY_ROWS = 2_000_000
+from searchmatch.operators.skew import hot_counts, salted_join
 
 
 def token_occurrences(docs: DataFrame, text_cols: list[str]) -> DataFrame:
@@ -40,19 +38,26 @@ def build_vocabulary(occurrences: list[DataFrame]) -> DataFrame:
     return add_stem_column(counted, "token", "stem").select("token", "stem", "n_occurrences")
 
 
+def common_tokens(vocabulary: DataFrame) -> DataFrame | None:
+    """Tokens with more occurrences than one task should look up, with a salt count; None if there are none."""
+    total = vocabulary.agg(F.sum("n_occurrences")).first()[0] or 0
+    partitions = int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return hot_counts(vocabulary.select("token", F.col("n_occurrences").alias("n")), "token", total, partitions)
+
+
 def stem_documents(
     docs: DataFrame,
     keys: list[str],
     fields: dict[str, str],
     vocabulary: DataFrame,
-    broadcast_vocabulary: bool,
+    common: DataFrame | None,
     carry: list[str] | None = None,
 ) -> DataFrame:
     """Replace each text column by its stem list.
 
     ``fields`` maps an output column to a text column of ``docs``. ``keys``
     must identify a row of ``docs``; ``carry`` lists columns that depend only
-    on the keys and are kept. Null text gives a null list, text without
+    on the keys and are kept. ``common`` comes from ``common_tokens``. Null text gives a null list, text without
     content words an empty list.
     """
     carry = carry or []
@@ -74,10 +79,7 @@ def stem_documents(
     rows = exploded[0]
     for e in exploded[1:]:
         rows = rows.unionByName(e)
-    vocab = vocabulary.select("token", "stem")
-    if broadcast_vocabulary:
-        vocab = F.broadcast(vocab)
-    looked_up = rows.join(vocab, "token", "left")
+    looked_up = salted_join(rows, vocabulary.select("token", "stem"), "token", [*keys, "_pos"], "left", common)
     aggs = []
     for i, out in enumerate(names):
         entries = F.collect_list(

@@ -124,8 +124,9 @@ class Corpus:
         return self.ws.table("vocabulary", build)
 
     @cached_property
-    def broadcast_vocabulary(self) -> bool:
-        return self.vocabulary.count() <= vocabulary.BROADCAST_VOCABULARY_ROWS
+    def common_tokens(self) -> DataFrame | None:
+        """Tokens that the stem lookup spreads over several tasks."""
+        return vocabulary.common_tokens(self.vocabulary)
 
     @cached_property
     def judgment_stems(self) -> DataFrame:
@@ -137,7 +138,7 @@ class Corpus:
                 ["id"],
                 {"title_stems": "product_title", "query_stems": "search_term"},
                 self.judgment_vocabulary,
-                self.judgment_vocabulary.count() <= vocabulary.BROADCAST_VOCABULARY_ROWS,
+                vocabulary.common_tokens(self.judgment_vocabulary),
                 carry=["product_uid"],
             ),
         )
@@ -152,7 +153,7 @@ class Corpus:
                 ["desc_row"],
                 {"desc_stems": "product_description"},
                 self.vocabulary,
-                self.broadcast_vocabulary,
+                self.common_tokens,
                 carry=["product_uid"],
             ),
         )
@@ -167,7 +168,7 @@ class Corpus:
                 ["product_uid"],
                 {"attr_stems": "attributes"},
                 self.vocabulary,
-                self.broadcast_vocabulary,
+                self.common_tokens,
             ),
         )
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,19 +52,11 @@ def gbt_regression_all16(spark: SparkSession, data_dir: str) -> DataFrame:
     return _regression(spark, data_dir, "gbt")
 
 
-# Heap below which a sweep fits one feature set at a time. Each fit's estimator
-# caches its own input (memory first, spilling to disk), so concurrent fits of
-# the 200-wide dense sets only fit in a larger heap.
-SMALL_HEAP_BYTES = 4 * 1024**3
+#: Feature sets that a sweep fits at once. MLlib keeps each fit's rows in memory while they fit, else on disk.
+SWEEP_WORKERS = 4
 
 
-def sweep_workers(spark: SparkSession) -> int:
-    """Feature sets to fit at once: 4 with a heap of 4 GB or more, else 1."""
-    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return 4 if heap >= SMALL_HEAP_BYTES else 1
-
-
-def _in_parallel(task, items, workers: int) -> list:
+def _in_parallel(task, items, workers: int = SWEEP_WORKERS) -> list:
     """Run ``task`` over ``items`` from ``workers`` driver threads, keeping input order.
 
     Each fit is a chain of small Spark jobs; submitting several at once keeps
@@ -87,7 +81,7 @@ def regression_sweep(spark: SparkSession, data_dir: str, model: str = "linear")
         mse = fitted.transform(test).agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
         return (model, set_id, n_train, n_test, float(mse) if mse is not None else None)
 
-    rows = _in_parallel(fit_one, range(1, 26), sweep_workers(spark))
+    rows = _in_parallel(fit_one, range(1, 26))
     return spark.createDataFrame(rows, "model string, set_id int, n_train bigint, n_test bigint, mse double")
 
 
@@ -115,9 +109,10 @@ def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kmeans_model(spark, data_dir):
+    """All pairs' features and their two-cluster model, fitted once and saved."""
     c = corpus_for(spark, data_dir)
     data = _features(spark, data_dir, 20)
-    return data, models.kmeans(2, seed=c.seed).fit(data)
+    return data, c.ws.model("kmeans_all16", lambda: models.kmeans(2, seed=c.seed).fit(data), KMeansModel.load)
 
 
 def kmeans_all16(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,26 +181,24 @@ def _clustering_sweep(spark, data_dir, name: str, estimator_for) -> tuple[list,
     cache = corpus.__dict__.setdefault("_sweeps", {})
     if name in cache:
         return cache[name]
-    ft = corpus.feature_table
+    columns = {models.VECTOR_COLUMNS.get(c, c) for set_id in range(26) for c in feature_set(set_id)}
+    # read once for all sets; on disk, so that memory stays free for the fits
+    ft = corpus.feature_table.select("relevant", *sorted(columns)).persist(StorageLevel.DISK_ONLY)
     n_rows = ft.count()
-    workers = sweep_workers(spark)
 
     def fit_one(set_id: int):
         data = assemble(ft, feature_set(set_id)).select("relevant", "features")
-        if workers > 1:
-            # Enough memory: keep the assembled rows for the fit and the scoring passes.
-            data = data.persist()
-        try:
-            model = estimator_for(set_width(set_id)).fit(data)
-            clustered = model.transform(data).withColumn("cluster", F.col("cluster").cast("double"))
-            sil = evaluation.silhouette(clustered, "features", "cluster")
-            acc = clustered.agg(F.avg((F.col("cluster") == F.col("relevant")).cast("double"))).first()[0]
-        finally:
-            data.unpersist()
+        model = estimator_for(set_width(set_id)).fit(data)
+        clustered = model.transform(data).withColumn("cluster", F.col("cluster").cast("double"))
+        sil = evaluation.silhouette(clustered, "features", "cluster")
+        acc = clustered.agg(F.avg((F.col("cluster") == F.col("relevant")).cast("double"))).first()[0]
         centers = [(set_id, i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
         return (set_id, set_width(set_id), n_rows, sil, float(acc), float(max(acc, 1 - acc))), centers
 
-    results = _in_parallel(fit_one, range(26), workers)
+    try:
+        results = _in_parallel(fit_one, range(26))
+    finally:
+        ft.unpersist()
     rows = [r for r, _ in results]
     centers = [c for _, cs in results for c in cs]
     cache[name] = (rows, centers)

@@ -142,3 +142,14 @@ def test_regression_sweep_scores_every_feature_set(spark, data):
     assert sorted(r.set_id for r in rows) == list(range(1, 26))
     assert {(r.n_train, r.n_test) for r in rows} == {(baseline.n_train, baseline.n_test)}
     assert all(math.isfinite(r.mse) and r.mse >= 0 for r in rows)
+
+
+def test_clustering_sweep_has_two_centres_for_every_feature_set(spark, data):
+    rows = {r.set_id: r for r in learning.clustering_sweep(spark, data).collect()}
+    centres = learning.clustering_sweep_centers(spark, data).collect()
+    assert sorted(rows) == list(range(26))
+    assert sorted((r.set_id, r.cluster) for r in centres) == [(k, cluster) for k in range(26) for cluster in (0, 1)]
+    assert all(len(r.center) == rows[r.set_id].width for r in centres)
+    for row in rows.values():
+        assert -1 <= row.silhouette <= 1
+        assert row.aligned_accuracy == max(row.raw_accuracy, 1 - row.raw_accuracy)
