@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from searchmatch.llm.graph import connected_components
 from searchmatch.llm.shared import document_key, saved
-from searchmatch.llm.textbytes import NOT_SPACE, blocks, mixed, prefix_hashes, runs, span_hashes, texts_of
+from searchmatch.llm.textbytes import NOT_SPACE, blocks, mixed, prefix_hashes, runs, span_hashes
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
@@ -37,11 +37,15 @@ RUNS_PER_SKETCH = 3
 _SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def word_runs(codes: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of five words, each labelled with its number among equal ones.
+def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
+    """64-bit hashes of the words of each text."""
+    for data, offsets in blocks(texts):
+        starts, ends = runs(NOT_SPACE[data], offsets)
+        yield from np.split(span_hashes(prefix_hashes(data), starts, ends), np.searchsorted(starts, offsets[1:-1]))
 
-    ``codes`` has 16 bits a word: two runs of different words are taken for one in about 1 of 10,000 cases.
-    """
+
+def word_runs(codes: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of five words, each labelled with its number among equal ones."""
     width = min(RUN_WORDS, len(codes))
     if not width:
         return np.zeros(0, np.uint64)
@@ -94,26 +98,19 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        codes, sketches = [], []
-        for data, offsets in blocks(batch.column("text")):
-            starts, ends = runs(NOT_SPACE[data], offsets)
-            words = (span_hashes(prefix_hashes(data), starts, ends) >> np.uint64(48)).astype(np.uint16)
-            for own in np.split(words, np.searchsorted(starts, offsets[1:-1])):
-                codes.append(own.tobytes())
-                hashes = word_runs(own)
-                sketches.append(sketch(hashes) if len(hashes) else np.zeros(0, np.int64))
-        columns = [batch.column("text_key"), pa.array(sketches, pa.list_(pa.int64())), pa.array(codes, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["text_key", "sketches", "codes"])
+        hashes = map(word_runs, word_hashes(batch.column("text")))
+        sketches = pa.array([sketch(own) if len(own) else np.zeros(0, np.int64) for own in hashes], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column("text_key"), sketches, batch.column("text")], ["text_key", "sketches", "text"])
 
 
 def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Similarities of pairs of texts, given as word codes."""
-    read = lambda x: word_runs(np.frombuffer(x.as_py(), np.uint16))
-    return pa.array([aligned_similarity(read(a), read(b)) for a, b in zip(left, right)], pa.float64())
+    """Similarities of pairs of texts."""
+    pairs = zip(map(word_runs, word_hashes(left)), map(word_runs, word_hashes(right)))
+    return pa.array([aligned_similarity(a, b) for a, b in pairs], pa.float64())
 
 
 def similar_pairs(texts: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between the different texts of (text_key, sketches, codes), enough to connect each group."""
+    """Links ``a``, ``b`` between the different texts of (text_key, sketches, text), enough to connect each group."""
     bucket = ["number", "value"]
     members = texts.select("text_key", F.posexplode("sketches").alias("number", "value"))
     crowded = members.groupBy(*bucket).agg(F.count("*").alias("company")).where("company > 1")
@@ -127,8 +124,8 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
         apart = members.join(centres.where("size > 1"), bucket).where(F.col("text_key") != F.col("centre.text_key"))
         apart = saved(apart.select("text_key", "company", *bucket, F.col("centre.text_key").alias("a")))
         pairs = apart.select("a", F.col("text_key").alias("b")).distinct()
-        left, right = (crowd.select(F.col("text_key").alias(x), F.col("codes").alias(f"{x}_codes")) for x in "ab")
-        similarity = F.arrow_udf(compare, "double")("a_codes", "b_codes")
+        left, right = (crowd.select(F.col("text_key").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
+        similarity = F.arrow_udf(compare, "double")("a_text", "b_text")
         links = saved(pairs.join(right, "b").join(left, "a").where(similarity >= SIMILARITY).select("a", "b"))
         found = links if found is None else found.union(links)
         if links.isEmpty():
@@ -146,8 +143,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
 
     ``documents`` has text_key and text.
     """
-    read = documents.select("text_key", "text").mapInArrow(read_texts, "text_key binary, sketches array<bigint>, codes binary")
-    texts = saved(read.groupBy("text_key").agg(F.first("sketches").alias("sketches"), F.first("codes").alias("codes")))
+    read = documents.select("text_key", "text").mapInArrow(read_texts, "text_key binary, sketches array<bigint>, text string")
+    texts = saved(read.groupBy("text_key").agg(F.first("sketches").alias("sketches"), F.first("text").alias("text")))
     return connected_components(similar_pairs(texts)).toDF("text_key", "group_key")
 
 

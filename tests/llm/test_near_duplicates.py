@@ -64,3 +64,10 @@ def test_order_counts():
     swapped = a.copy()
     swapped[[3, 4]] = a[[4, 3]]
     assert n.aligned_similarity(a, swapped) == 99 / 101
+
+
+def test_different_short_texts_stay_apart(spark):
+    # made-up texts of one word each, and of one long word without white space
+    texts = [f"w{k}" for k in range(4000)] + ["\u6587\u5b57" * 50 + chr(0x4E00 + k) for k in range(1000)]
+    found = n.with_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.select("group_key").distinct().count() == len(texts)
