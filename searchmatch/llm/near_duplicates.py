@@ -7,6 +7,11 @@ There each is compared with the most central member, the one with most company o
 those that it doesn't match are dealt into finer buckets, by one more sketch each turn, and compared
 there, until a turn finds no more links. So work grows with a bucket's size, not its square.
 
+A bucket whose members are then still in several groups can hide links between them, as when many texts
+share a long template. These members are searched exactly: two texts of similarity 0.8 share one of the
+rarest 20% of the longer one's runs, and of the rarest 11% of the shorter one's, plus one each. Members
+of different groups that share such runs are compared too.
+
 A comparison aligns the two sequences of runs within the band that a similarity of 0.8 leaves, and
 divides the aligned runs by all runs of both. At this similarity two texts share one of the sketches
 with a probability of 0.9998, and of more for closer ones.
@@ -33,6 +38,8 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 RUNS_PER_SKETCH = 3
+#: Entries of the table that tells common runs from rare ones.
+RARITY_SLOTS = 1 << 20
 
 _SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -109,6 +116,73 @@ def compare(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([aligned_similarity(a, b) for a, b in pairs], pa.float64())
 
 
+def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often runs stand in a partition, summed over those that share a slot."""
+    totals = np.zeros(RARITY_SLOTS, np.int64)
+    for batch in batches:
+        for own in word_hashes(batch.column("text")):
+            np.add.at(totals, word_runs(own) % np.uint64(RARITY_SLOTS), 1)
+    seen = np.flatnonzero(totals)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["slot", "count"])
+
+
+def rare_runs(texts: DataFrame) -> DataFrame:
+    """The rarest fifth of each text's runs, and one more: ``run``, its ``place`` by rarity, and the text's ``size`` in runs.
+
+    ``texts`` has text_key, text, component and loose. Any order that all texts share keeps the search
+    whole; the counts, in a table of fixed size, only put common runs last.
+    """
+    counted = saved(texts.select("text").mapInArrow(count_runs, "slot bigint, count bigint").groupBy("slot").agg(F.sum("count").alias("count")))
+    rows, counts = counted.toArrow(), np.zeros(RARITY_SLOTS, np.int64)
+    counts[rows["slot"].to_numpy()] = rows["count"].to_numpy()
+    table = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, own in enumerate(word_hashes(batch.column("text"))):
+                hashes = word_runs(own)
+                kept = int((1 - SIMILARITY) * len(hashes) + 1e-6) + 1
+                rarest = hashes[np.lexsort((hashes, table.value[hashes % np.uint64(RARITY_SLOTS)]))[:kept]]
+                same = [batch.column(c).take(pa.array(np.full(len(rarest), row))) for c in ("text_key", "component", "loose")]
+                numbers = [pa.array(rarest.view(np.int64)), pa.array(np.arange(len(rarest))), pa.array(np.full(len(rarest), len(hashes)))]
+                yield pa.RecordBatch.from_arrays([*numbers, *same], ["run", "place", "size", "text_key", "component", "loose"])
+
+    return texts.mapInArrow(read, "run bigint, place bigint, size bigint, text_key binary, component binary, loose boolean")
+
+
+def hidden_pairs(crowd: DataFrame, members: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that may be similar, of texts that share a bucket's company but no group of the links ``found``."""
+    bucket = ["number", "value"]
+    groups = connected_components(found).toDF("text_key", "component")
+    # two texts alone in a bucket have been compared
+    grouped = members.where("company > 2").join(groups, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
+    grouped = saved(grouped.select("text_key", *bucket, "component"))
+    sizes = grouped.groupBy(*bucket, "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy(*bucket).agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("groups"))
+    mixed_up = grouped.join(largest.where("groups > 1"), bucket)
+    loose = mixed_up.groupBy("text_key", "component").agg(F.max(F.col("component") != F.col("main")).alias("loose"))
+    rare = saved(rare_runs(saved(crowd.select("text_key", "text").join(loose, "text_key"))))
+    names = ["run", "place", "size", "text_key", "component"]
+    side = lambda rows, x: rows.select("run", *(F.col(c).alias(f"{x}_{c}") for c in names[1:]))
+    # what both texts have from the shared run on must suffice for the similarity
+    least = (F.col("a_size") + F.col("b_size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    left = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
+    shorter = rare.where(F.col("size") - F.col("place") >= 2 * SIMILARITY / (1 + SIMILARITY) * F.col("size") - 1e-6)
+    pairs = None
+    for a, b in ((shorter.where("loose"), rare), (shorter.where("not loose"), rare.where("loose"))):
+        both = side(a, "a").join(side(b, "b"), "run").where((F.col("a_size") <= F.col("b_size")) & (left >= least))
+        both = both.where("a_component <> b_component").select(F.least("a_text_key", "b_text_key").alias("a"), F.greatest("a_text_key", "b_text_key").alias("b"))
+        pairs = both if pairs is None else pairs.union(both)
+    return pairs.distinct()
+
+
+def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose texts are similar."""
+    left, right = (texts.select(F.col("text_key").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
+    similarity = F.arrow_udf(compare, "double")("a_text", "b_text")
+    return saved(pairs.join(right, "b").join(left, "a").where(similarity >= SIMILARITY).select("a", "b"))
+
+
 def similar_pairs(texts: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between the different texts of (text_key, sketches, text), enough to connect each group."""
     bucket = ["number", "value"]
@@ -117,16 +191,14 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
     members = saved(members.join(crowded, bucket))
     central = members.groupBy("text_key").agg(F.sum("company").alias("company"))
     crowd = saved(texts.join(central, "text_key"))
+    buckets, found = members, None
     members = members.drop("company").join(crowd.select("text_key", "company"), "text_key")
-    found = None
     for turn in range(1, SKETCHES + 1):
         centres = members.groupBy(*bucket).agg(F.max(F.struct("company", "text_key")).alias("centre"), F.count("*").alias("size"))
         apart = members.join(centres.where("size > 1"), bucket).where(F.col("text_key") != F.col("centre.text_key"))
         apart = saved(apart.select("text_key", "company", *bucket, F.col("centre.text_key").alias("a")))
         pairs = apart.select("a", F.col("text_key").alias("b")).distinct()
-        left, right = (crowd.select(F.col("text_key").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
-        similarity = F.arrow_udf(compare, "double")("a_text", "b_text")
-        links = saved(pairs.join(right, "b").join(left, "a").where(similarity >= SIMILARITY).select("a", "b"))
+        links = linked(pairs, crowd)
         found = links if found is None else found.union(links)
         if links.isEmpty():
             break
@@ -135,7 +207,7 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
         members = unmatched.join(crowd.select("text_key", "sketches"), "text_key").select(
             "text_key", "company", "number", F.xxhash64("value", following).alias("value")
         )
-    return found
+    return found.union(linked(hidden_pairs(crowd, buckets, found), crowd))
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:

@@ -71,3 +71,16 @@ def test_different_short_texts_stay_apart(spark):
     texts = [f"w{k}" for k in range(4000)] + ["\u6587\u5b57" * 50 + chr(0x4E00 + k) for k in range(1000)]
     found = n.with_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert found.select("group_key").distinct().count() == len(texts)
+
+
+def test_near_copies_among_texts_of_one_template(spark):
+    draw = random.Random(3)
+    word = lambda: f"w{draw.randrange(10**9)}"
+    template, texts = [word() for _ in range(255)], []
+    for _ in range(400):
+        own = [word() for _ in range(45)]
+        texts += [" ".join(template + own), " ".join(template + own[:25] + [word() for _ in range(20)])]
+    found = n.with_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    group = {r.doc_id: bytes(r.group_key) for r in found}
+    assert [k for k in range(0, len(texts), 2) if group[k] != group[k + 1]] == []
+    assert len(set(group.values())) == len(texts) // 2
