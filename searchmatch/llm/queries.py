@@ -63,13 +63,17 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Digests of each conversation's turns and trained text, read back from its formatted examples."""
+    """Digests of each conversation's turns and trained text, read back from its written-out examples."""
     conversations = chat.format_conversations(turns)
     said = F.col("said")
+    example = F.concat("context", "reply", F.lit(chat.END))
+    last = chat.read_turns(F.concat(F.lit(chat.TURN), F.substring_index(example, chat.TURN, -1)))[0]
+    trained = F.when(last["role"] == "assistant", last["text"])
     loss = (
-        chat.training_examples(conversations)
+        chat.example_texts(conversations)
+        .select("conv_id", F.length("context").alias("context_chars"), trained.alias("text"))
         .groupBy("conv_id")
-        .agg(F.array_sort(F.collect_list(F.struct("context_chars", chat.unescape(F.col("reply")).alias("text")))).alias("said"))
+        .agg(F.array_sort(F.collect_list(F.struct("context_chars", "text"))).alias("said"))
         .select("conv_id", F.array_join(said["text"], "").alias("loss"))
     )
     turns_read = chat.read_turns(F.col("formatted"))

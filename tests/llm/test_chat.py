@@ -35,5 +35,13 @@ def test_each_reply_has_all_earlier_turns_as_context(spark):
     assert [(r.context, r.reply) for r in texts] == [(first, "b"), (first + "b<|end|><|turn|>assistant<|says|>", "c")]
 
 
+def test_a_wrong_context_changes_the_trained_text(spark, monkeypatch):
+    turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "assistant", "c")], "conv_id long, turn long, role string, text string")
+    right, form = chat_digests(turns).first(), chat.format_conversations
+    longer = "transform(replies, r -> struct(r.context_chars + 1 AS context_chars, r.reply AS reply))"
+    monkeypatch.setattr(chat, "format_conversations", lambda t: form(t).selectExpr("conv_id", "formatted", f"{longer} AS replies"))
+    assert chat_digests(turns).first().loss_sha256 != right.loss_sha256
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert chat_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).collect() == []
