@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchmatch.llm import bpe, chat, decontamination, domain_scoring, line_dedup, main_text, near_duplicates, repetition, substring_dedup
+from searchmatch.llm import bpe, chat, decontamination, domain_scoring, fill_in_middle, line_dedup, main_text, near_duplicates, repetition, substring_dedup
 from searchmatch.llm import personal_data as pii
 
 
@@ -127,3 +127,12 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the strings of 200 bytes that stand twice in the corpus."""
     left = substring_dedup.remove_repeated_strings(table(spark, sf_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def middle_last(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fill-in-middle form, and digests of the written text and of the one rebuilt from it."""
+    written = fill_in_middle.fill_in_middle(table(spark, sf_dir, "documents").select("doc_id", "text"), "doc_id")
+    restored = fill_in_middle.rebuilt(F.col("output"), F.col("form"))
+    return written.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", sha256(F.col("output")).alias("output_sha256"), sha256(restored).alias("restored_sha256")
+    )
