@@ -92,13 +92,13 @@ class HadoopFiles:
         return sorted(out)
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
-    """A digest of the input files' names, sizes and times and of the library code."""
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of the files under ``paths`` and of the library code."""
     files = HadoopFiles(spark)
     digest = hashlib.sha256(_code_fingerprint().encode())
-    digest.update(data_dir.rstrip("/").encode())
-    for name in tables:
-        for entry in files.listing(f"{data_dir.rstrip('/')}/{name}.parquet"):
+    for path in paths:
+        digest.update(path.encode())
+        for entry in files.listing(path):
             digest.update(repr(entry).encode())
     return digest.hexdigest()[:24]
 
@@ -111,10 +111,14 @@ class Workspace:
         self.root = root.rstrip("/")
         self.files = HadoopFiles(spark)
 
+    @classmethod
+    def for_paths(cls, spark: SparkSession, paths: list[str]) -> "Workspace":
+        """What is derived from the files under ``paths``, as they are now."""
+        return cls(spark, f"{checkpoint_root(spark)}/searchmatch/{input_fingerprint(spark, paths)}")
+
     @classmethod
     def for_inputs(cls, spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> "Workspace":
-        key = input_fingerprint(spark, data_dir, tables)
-        return cls(spark, f"{checkpoint_root(spark)}/searchmatch/{key}")
+        return cls.for_paths(spark, [f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables])
 
     @classmethod
     def for_state(cls, spark: SparkSession, data_dir: str) -> "Workspace":

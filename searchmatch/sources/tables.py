@@ -3,7 +3,7 @@
 Every reader binds columns by name, checks that each declared column exists
 with a compatible type, and selects only the declared columns so that Parquet
 scans prune everything else. Tables are read from ``<folder>/<name>.parquet``
-(a file or a folder of part files) or from CSV with a header.
+(a file or a folder of part files); ``csv_records`` reads them from CSV.
 """
 
 from __future__ import annotations
@@ -119,31 +119,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(conform(spark.read.parquet(table_path(folder, name)), SCHEMAS[name], name))
 
 
-def read_descriptions_with_row_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Descriptions plus ``desc_row``, a stable key for each delivered row.
+def with_row_key(stored: DataFrame, name: str) -> DataFrame:
+    """Rows read from Parquet plus ``name``, a stable key for each of them.
 
-    A product may be delivered with two identical description rows, and each
-    must stay a separate row. The key hashes the file path with the row's
-    position in that file, both read from Parquet's hidden metadata, so it is
-    the same on every recomputation and needs no shuffle to assign.
+    The key hashes the file path with the row's position in that file, both
+    read from Parquet's hidden metadata, so it is the same on every
+    recomputation and needs no shuffle to assign.
     """
-    raw = spark.read.parquet(table_path(folder, "descriptions"))
-    key = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    keyed = raw.select("*", key.alias("desc_row"))
-    return spread(conform(keyed, DESCRIPTIONS, "descriptions", keep=("desc_row",)))
+    return stored.select("*", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headed CSV export of one input table, all fields as text first.
-
-    Quotes inside quoted fields are escaped by doubling them, so a field such
-    as ``"3"" bolt, zinc"`` stays one field. Columns bind by header name, then
-    are cast to the declared types.
-    """
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    schema = SCHEMAS[name]
-    actual = set(raw.columns)
-    missing = [f.name for f in schema.fields if f.name not in actual]
-    if missing:
-        raise SchemaMismatch(f"{name}: missing columns {missing}")
-    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+def read_descriptions_with_row_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptions plus ``desc_row``: a product may be delivered with two identical rows, and each stays one."""
+    keyed = with_row_key(spark.read.parquet(table_path(folder, "descriptions")), "desc_row")
+    return spread(conform(keyed, DESCRIPTIONS, "descriptions", keep=("desc_row",)))
