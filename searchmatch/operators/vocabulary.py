@@ -10,6 +10,8 @@ spread over several tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,16 @@ def build_vocabulary(occurrences: list[DataFrame]) -> DataFrame:
     return add_stem_column(counted, "token", "stem").select("token", "stem", "n_occurrences")
 
 
+def extend_vocabulary(occurrences: list[DataFrame], known: list[DataFrame]) -> DataFrame:
+    """``build_vocabulary`` that takes the stems of tokens in the ``known`` vocabularies and stems only new ones."""
+    if not known:
+        return build_vocabulary(occurrences)
+    counted = reduce(DataFrame.unionByName, occurrences).groupBy("token").agg(F.sum("n_occurrences").alias("n_occurrences"))
+    stems = reduce(DataFrame.union, [k.select("token", "stem") for k in known]).distinct()
+    looked_up = counted.join(stems.hint("merge"), "token", "left").withColumn("_new", F.when(F.col("stem").isNull(), F.col("token")))
+    return add_stem_column(looked_up, "_new", "_new_stem").select("token", F.coalesce("stem", "_new_stem").alias("stem"), "n_occurrences")
+
+
 def common_tokens(vocabulary: DataFrame) -> DataFrame | None:
     """Tokens with more occurrences than one task should look up, with a salt count; None if there are none."""
     total = vocabulary.agg(F.sum("n_occurrences")).first()[0] or 0

@@ -70,6 +70,7 @@ class Corpus:
         self.num_buckets = num_buckets
         self.seed = seed
         self.word2vec_partitions = word2vec_partitions
+        self._idf_vectors = {}
 
     # ------------------------------------------------------------------ inputs
     @property
@@ -99,48 +100,51 @@ class Corpus:
         return catalog.attribute_documents(self.attributes)
 
     # -------------------------------------------------------------- vocabulary
-    @cached_property
-    def judgment_vocabulary(self) -> DataFrame:
-        """(token, stem, n_occurrences) of titles and queries alone, so their stems need no other table."""
-        return self.ws.table(
-            "judgment_vocabulary",
-            lambda: vocabulary.build_vocabulary(
-                [vocabulary.token_occurrences(judgments.one_per_id(self.judgments), ["product_title", "search_term"])]
-            ),
-        )
+    def _token_counts(self, table: str) -> DataFrame:
+        """(token, n_occurrences) of one input table's texts."""
+        if table == "judgments":
+            return vocabulary.token_occurrences(judgments.one_per_id(self.judgments), ["product_title", "search_term"])
+        if table == "descriptions":
+            return vocabulary.token_occurrences(self.descriptions, ["product_description"])
+        return vocabulary.token_occurrences(self.attribute_docs, ["attributes"])
+
+    def _known_vocabularies(self) -> dict[str, DataFrame]:
+        """Complete vocabularies of single tables."""
+        names = {table: f"vocabulary_{table}" for table in INPUT_TABLES}
+        return {table: self.spark.read.parquet(self.ws.path(name)) for table, name in names.items() if self.ws.is_complete(name)}
+
+    def table_vocabulary(self, table: str) -> DataFrame:
+        """(token, stem, n_occurrences) with every token of one input table, which needs no other table.
+
+        Tokens that a saved vocabulary has already are not stemmed again.
+        """
+        if self.ws.is_complete("vocabulary"):
+            return self.vocabulary
+        build = lambda: vocabulary.extend_vocabulary([self._token_counts(table)], list(self._known_vocabularies().values()))
+        return self.ws.table(f"vocabulary_{table}", build)
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        """(token, stem, n_occurrences), saved for later text jobs to join to."""
+        """(token, stem, n_occurrences) of all input tables, saved for later text jobs to join to."""
 
         def build():
-            occ = [
-                self.judgment_vocabulary.select("token", "n_occurrences"),
-                vocabulary.token_occurrences(self.descriptions, ["product_description"]),
-                vocabulary.token_occurrences(self.attribute_docs, ["attributes"]),
-            ]
-            return vocabulary.build_vocabulary(occ)
+            known = self._known_vocabularies()
+            counts = [known[t].select("token", "n_occurrences") if t in known else self._token_counts(t) for t in INPUT_TABLES]
+            return vocabulary.extend_vocabulary(counts, list(known.values()))
 
         return self.ws.table("vocabulary", build)
 
-    @cached_property
-    def common_tokens(self) -> DataFrame | None:
-        """Tokens that the stem lookup spreads over several tasks."""
-        return vocabulary.common_tokens(self.vocabulary)
+    def _stem(self, table: str, docs: DataFrame, keys: list[str], fields: dict[str, str], carry: list[str] | None = None) -> DataFrame:
+        """``vocabulary.stem_documents`` with the vocabulary of ``table``."""
+        words = self.table_vocabulary(table)
+        return vocabulary.stem_documents(docs, keys, fields, words, vocabulary.common_tokens(words), carry)
 
     @cached_property
     def judgment_stems(self) -> DataFrame:
         """(id, product_uid, title_stems, query_stems) for every distinct judgment id."""
+        fields = {"title_stems": "product_title", "query_stems": "search_term"}
         return self.ws.table(
-            "judgment_stems",
-            lambda: vocabulary.stem_documents(
-                judgments.one_per_id(self.judgments),
-                ["id"],
-                {"title_stems": "product_title", "query_stems": "search_term"},
-                self.judgment_vocabulary,
-                vocabulary.common_tokens(self.judgment_vocabulary),
-                carry=["product_uid"],
-            ),
+            "judgment_stems", lambda: self._stem("judgments", judgments.one_per_id(self.judgments), ["id"], fields, ["product_uid"])
         )
 
     @cached_property
@@ -148,28 +152,14 @@ class Corpus:
         """(product_uid, desc_row, desc_stems) for every description row."""
         return self.ws.table(
             "description_stems",
-            lambda: vocabulary.stem_documents(
-                self.descriptions,
-                ["desc_row"],
-                {"desc_stems": "product_description"},
-                self.vocabulary,
-                self.common_tokens,
-                carry=["product_uid"],
-            ),
+            lambda: self._stem("descriptions", self.descriptions, ["desc_row"], {"desc_stems": "product_description"}, ["product_uid"]),
         )
 
     @cached_property
     def attribute_stems(self) -> DataFrame:
         """(product_uid, attr_stems) for every attribute document."""
         return self.ws.table(
-            "attribute_stems",
-            lambda: vocabulary.stem_documents(
-                self.attribute_docs,
-                ["product_uid"],
-                {"attr_stems": "attributes"},
-                self.vocabulary,
-                self.common_tokens,
-            ),
+            "attribute_stems", lambda: self._stem("product_attributes", self.attribute_docs, ["product_uid"], {"attr_stems": "attributes"})
         )
 
     @property
@@ -235,12 +225,16 @@ class Corpus:
         raise ValueError(f"unknown field {field!r}")
 
     # -------------------------------------------------------------------- idf
-    @cached_property
-    def idf_statistics(self) -> DataFrame:
-        """(field, bucket, n_docs, df, idf) for the four fields, saved for reuse."""
+    def _field_idf(self, group: str) -> DataFrame:
+        """(field, bucket, n_docs, df, idf) of ``judgments`` (title and query), ``description`` or ``attributes``, saved."""
 
         def build():
             n = self.num_buckets
+            if group != "judgments":
+                docs, stems, weight = self.population(group)
+                tf = weighting.add_term_counts(docs, stems, "_tf", n)
+                freq = weighting.document_frequencies(tf, "_tf", weight).withColumn("field", F.lit(group))
+                return weighting.idf_table(freq, (group,), n)
             # Titles and queries share one population: count both in one pass.
             tq = weighting.add_term_counts(
                 weighting.add_term_counts(self.labelled_stems, "title_stems", "_tt", n), "query_stems", "_tq", n
@@ -256,24 +250,22 @@ class Corpus:
                 .groupBy("field", "bucket")
                 .agg(F.count("*").alias("df"))
             )
-            parts = [title_query]
-            for field in ("description", "attributes"):
-                docs, stems, weight = self.population(field)
-                tf = weighting.add_term_counts(docs, stems, "_tf", n)
-                parts.append(
-                    weighting.document_frequencies(tf, "_tf", weight).select(F.lit(field).alias("field"), "bucket", "df")
-                )
-            freq = parts[0].unionByName(parts[1]).unionByName(parts[2])
-            return weighting.idf_table(freq, FIELDS, n)
+            return weighting.idf_table(title_query, ("title", "query"), n)
 
-        return self.ws.table("idf_statistics", build)
+        return self.ws.table(f"idf_{group}", build)
 
-    @cached_property
-    def idf_vectors(self) -> dict:
-        stats = self.idf_statistics
-        return {
-            f: weighting.idf_vector(stats.where(F.col("field") == f), self.num_buckets) for f in FIELDS
-        }
+    @property
+    def idf_statistics(self) -> DataFrame:
+        """(field, bucket, n_docs, df, idf) for the four fields."""
+        parts = [self._field_idf(group) for group in ("judgments", "description", "attributes")]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+    def idf_vector(self, field: str):
+        """The field's idf as a vector. Fields are fitted one by one, each from its own tables alone."""
+        if field not in self._idf_vectors:
+            stats = self._field_idf("judgments" if field in ("title", "query") else field)
+            self._idf_vectors[field] = weighting.idf_vector(stats.where(F.col("field") == field), self.num_buckets)
+        return self._idf_vectors[field]
 
     def unhashed_idf(self) -> DataFrame:
         parts = []
@@ -288,18 +280,17 @@ class Corpus:
     # ---------------------------------------------------------- tf-idf vectors
     def judgment_vectors(self, keep_vectors: bool = False) -> DataFrame:
         """Usable judgments with title (t_*) and query (q_*) TF-IDF parts and norms."""
-        v = self.idf_vectors
-        df = weighting.weighted_vectors(self.labelled_stems, "title_stems", v["title"], "t", self.num_buckets, keep_vectors)
-        return weighting.weighted_vectors(df, "query_stems", v["query"], "q", self.num_buckets, keep_vectors)
+        df = weighting.weighted_vectors(self.labelled_stems, "title_stems", self.idf_vector("title"), "t", self.num_buckets, keep_vectors)
+        return weighting.weighted_vectors(df, "query_stems", self.idf_vector("query"), "q", self.num_buckets, keep_vectors)
 
     def description_vectors(self) -> DataFrame:
         return weighting.weighted_vectors(
-            self.description_stems, "desc_stems", self.idf_vectors["description"], "d", self.num_buckets
+            self.description_stems, "desc_stems", self.idf_vector("description"), "d", self.num_buckets
         )
 
     def attribute_vectors(self) -> DataFrame:
         return weighting.weighted_vectors(
-            self.pair_attribute_stems, "attr_stems", self.idf_vectors["attributes"], "a", self.num_buckets
+            self.pair_attribute_stems, "attr_stems", self.idf_vector("attributes"), "a", self.num_buckets
         )
 
     # ---------------------------------------------------------- pair features

@@ -72,7 +72,7 @@ def test_title_coverage_builds_no_other_features(spark, catalogue):
     corpus = Corpus(spark, catalogue)
     found = {r.id: r.title_ratio for r in corpus.title_coverage.collect()}
     assert found == {i: ratio[0] for i, (_, _, _, ratio, _) in EXPECTED.items()}
-    saved = [name for name in ("vocabulary", "attribute_stems", "idf_statistics", "pair_features") if corpus.ws.is_complete(name)]
+    saved = [name for name in ("vocabulary", "vocabulary_descriptions", "attribute_stems", "idf_description", "idf_attributes", "pair_features") if corpus.ws.is_complete(name)]
     assert saved == []
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from searchmatch.operators.vocabulary import build_vocabulary, common_tokens, stem_documents, token_occurrences
+from searchmatch.operators.vocabulary import build_vocabulary, common_tokens, extend_vocabulary, stem_documents, token_occurrences
 
 
 def test_a_dominant_word_is_spread_and_keeps_its_stem(spark):
@@ -25,3 +25,12 @@ def test_texts_without_tokens_have_no_common_ones(spark):
     vocabulary = build_vocabulary([token_occurrences(docs, ["text"])])
     assert common_tokens(vocabulary) is None
     assert stem_documents(docs, ["id"], {"stems": "text"}, vocabulary, None).select(F.col("stems")).first().stems is None
+
+
+def test_only_new_tokens_are_stemmed(spark):
+    counts = spark.createDataFrame([("bolts", 2), ("screws", 3), ("bolts", 1)], "token string, n_occurrences bigint")
+    # a stem that the stemmer would never give shows that it wasn't asked
+    known = spark.createDataFrame([("bolts", "kept"), ("unused", "x")], "token string, stem string")
+    found = {tuple(r) for r in extend_vocabulary([counts], [known, known]).collect()}
+    assert found == {("bolts", "kept", 3), ("screws", "screw", 3)}
+    assert {r.stem for r in extend_vocabulary([counts], []).collect()} == {"bolt", "screw"}
