@@ -81,9 +81,10 @@ def dense_dot(a: Column, b: Column) -> Column:
 
 
 def cosine(dot: Column, norm_a: Column, norm_b: Column) -> Column:
-    """dot / (|a| |b|); 0 when either vector is missing or all zero."""
+    """dot / (|a| |b|), from -1 to 1; 0 when either vector is missing or all zero."""
     denom = norm_a * norm_b
-    return F.when(dot.isNull() | denom.isNull() | (denom == 0), F.lit(0.0)).otherwise(dot / denom)
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot / denom))  # rounding can carry equal vectors past 1
+    return F.when(dot.isNull() | denom.isNull() | (denom == 0), F.lit(0.0)).otherwise(bounded)
 
 
 def dense_cosine(a: Column, b: Column) -> Column:

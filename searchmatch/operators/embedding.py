@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchmatch.operators.skew import hot_keys, salted_join
+
 VECTOR_SIZE = 100
 MIN_COUNT = 5
 WINDOW = 5
@@ -71,11 +74,20 @@ def word_vector_table(model: Word2VecModel) -> DataFrame:
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
-def add_embedding(df: DataFrame, model: Word2VecModel, stems_col: str, out_col: str) -> DataFrame:
+#: Word vectors up to this size are sent to every task; more are joined to the words.
+BROADCAST_BYTES = 64 << 20
+
+
+def add_embedding(
+    df: DataFrame, model: Word2VecModel, stems_col: str, out_col: str, keys: list[str], broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Pooled embedding: sum of known stems' vectors over the count of all stems.
 
-    No known stem gives zeros and a null list gives null.
+    No known stem gives zeros and a null list gives null. ``keys`` name a row of ``df``.
     """
+    vectors = model.getVectors()
+    if vectors.count() * model.getVectorSize() * 4 > broadcast_bytes:
+        return _add_joined_embedding(df, vectors, model.getVectorSize(), stems_col, out_col, keys)
     tmp = f"_{out_col}_in"
     vec = f"_{out_col}_vec"
     m = model.copy()
@@ -88,6 +100,21 @@ def add_embedding(df: DataFrame, model: Word2VecModel, stems_col: str, out_col:
     ).drop(tmp, vec)
 
 
+def _add_joined_embedding(df: DataFrame, vectors: DataFrame, size: int, stems_col: str, out_col: str, keys: list[str]) -> DataFrame:
+    """``add_embedding`` by a join of the stems with the vectors, very common stems spread over tasks.
+
+    Vectors of one row are added up in each task before they are shuffled.
+    """
+    words = df.select(*keys, F.explode(stems_col).alias("word")).groupBy(*keys, "word").agg(F.count("*").cast("double").alias("_n"))
+    common = hot_keys(words, "word", int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    found = salted_join(words, vectors, "word", keys, "inner", common)
+    sums = Summarizer.metrics("sum").summary(F.col("vector"), F.col("_n"))["sum"]
+    summed = found.where("vector is not null").groupBy(*keys).agg(sums.alias("_vector")).select(*keys, vector_to_array("_vector").alias("_sum"))
+    total = F.coalesce("_sum", F.array_repeat(F.lit(0.0), size))
+    pooled = F.transform(total, lambda x: x / F.greatest(F.size(stems_col), F.lit(1)))
+    return df.join(summed.hint("merge"), keys, "left").withColumn(out_col, F.when(F.col(stems_col).isNotNull(), pooled)).drop("_sum")
+
+
 def replicate(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFrame:
     """Repeat each row ``count_col`` times, spreading large counts over tasks.
 

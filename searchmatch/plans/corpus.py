@@ -288,9 +288,23 @@ class Corpus:
             self.description_stems, "desc_stems", self.idf_vector("description"), "d", self.num_buckets
         )
 
-    def attribute_vectors(self) -> DataFrame:
-        return weighting.weighted_vectors(
-            self.pair_attribute_stems, "attr_stems", self.idf_vector("attributes"), "a", self.num_buckets
+    @property
+    def product_texts(self) -> DataFrame:
+        """(product_uid, desc_row, desc_stems, attr_stems) for every description row."""
+        attributes = self.pair_attribute_stems.select("product_uid", "attr_stems")
+        return self.description_stems.join(attributes.hint("merge"), "product_uid", "left")
+
+    def product_texts_of(self, products: DataFrame) -> DataFrame:
+        """``product_texts`` of the given product_uids, judged or not.
+
+        One without a description row has one with a null text, and one without attributes has [""].
+        """
+        described = products.join(self.description_stems.hint("merge"), "product_uid", "left")
+        return described.join(self.attribute_stems.hint("merge"), "product_uid", "left").select(
+            "product_uid",
+            F.coalesce("desc_row", F.lit(0)).alias("desc_row"),
+            "desc_stems",
+            F.coalesce("attr_stems", F.array(F.lit(""))).alias("attr_stems"),
         )
 
     # ---------------------------------------------------------- pair features
@@ -298,83 +312,67 @@ class Corpus:
         """Join per-judgment columns to per-description-row columns, hot products spread out."""
         return salted_join(per_judgment, per_row, "product_uid", ["id"], "inner", hot=self.hot_products)
 
-    @cached_property
-    def pair_features(self) -> DataFrame:
-        """Every pair with its thirteen exact features, saved.
+    def exact_features(self, texts: DataFrame, products: DataFrame, hot: DataFrame | None, *carry: str) -> DataFrame:
+        """The thirteen exact features and the set-Jaccard scores of each text row with each row of its product.
 
-        Columns: id, product_uid, desc_row, label, relevant, the exact features,
-        and set-Jaccard scores sjacc_title, sjacc_desc, sjacc_attr.
+        ``texts`` has id, product_uid, title_stems, query_stems and ``carry``; ``products`` is as
+        ``product_texts``; ``hot`` names products that the join spreads over tasks.
         """
+        n, q_stems, t_stems = self.num_buckets, F.col("query_stems"), F.col("title_stems")
+        q = weighting.weighted_vectors(texts, "title_stems", self.idf_vector("title"), "t", n)
+        q = weighting.weighted_vectors(q, "query_stems", self.idf_vector("query"), "q", n)
+        comm_title = S.common_words(t_stems, q_stems)
+        title_dot = S.sparse_dot(F.col("q_idx"), F.col("q_val"), F.map_from_arrays("t_idx", "t_val"))
+        per_text = q.select(
+            "id",
+            "product_uid",
+            *carry,
+            "query_stems",
+            "q_idx",
+            "q_val",
+            "q_norm",
+            comm_title.alias("comm_title"),
+            S.bag_jaccard(comm_title, t_stems, q_stems).alias("jacc_title"),
+            S.set_jaccard(t_stems, q_stems).alias("sjacc_title"),
+            S.token_count(q_stems).alias("query_length"),
+            S.cosine(title_dot, F.col("q_norm"), F.col("t_norm")).alias("cos_title_t"),
+        )
+        p = weighting.weighted_vectors(products, "desc_stems", self.idf_vector("description"), "d", n)
+        p = weighting.weighted_vectors(p, "attr_stems", self.idf_vector("attributes"), "a", n)
+        maps = [F.map_from_arrays(f"{x}_idx", f"{x}_val").alias(f"{x}_map") for x in "da"]
+        per_row = p.select("product_uid", "desc_row", "desc_stems", "attr_stems", *maps, "d_norm", "a_norm")
+        pairs = salted_join(per_text, per_row, "product_uid", ["id"], "inner", hot)
+        comm_desc = S.common_words(F.col("desc_stems"), q_stems)
+        comm_attr = S.common_words(F.col("attr_stems"), q_stems)
+        length = F.col("query_length")
+        dot = lambda x: S.sparse_dot(F.col("q_idx"), F.col("q_val"), F.col(f"{x}_map"))
+        return pairs.select(
+            "id",
+            "product_uid",
+            "desc_row",
+            *carry,
+            "cos_title_t",
+            S.cosine(dot("d"), F.col("q_norm"), F.col("d_norm")).alias("cos_desc_t"),
+            S.cosine(dot("a"), F.col("q_norm"), F.col("a_norm")).alias("cos_attr_t"),
+            "jacc_title",
+            S.bag_jaccard(comm_desc, F.col("desc_stems"), q_stems).alias("jacc_desc"),
+            S.bag_jaccard(comm_attr, F.col("attr_stems"), q_stems).alias("jacc_attr"),
+            "comm_title",
+            comm_desc.alias("comm_desc"),
+            comm_attr.alias("comm_attr"),
+            "query_length",
+            S.coverage(F.col("comm_title"), length).alias("title_ratio"),
+            S.coverage(comm_desc, length).alias("desc_ratio"),
+            S.coverage(comm_attr, length).alias("attr_ratio"),
+            "sjacc_title",
+            S.set_jaccard(F.col("desc_stems"), q_stems).alias("sjacc_desc"),
+            S.set_jaccard(F.col("attr_stems"), q_stems).alias("sjacc_attr"),
+        )
 
-        def build():
-            q = self.judgment_vectors()
-            per_judgment = q.select(
-                "id",
-                "product_uid",
-                "label",
-                "relevant",
-                "query_stems",
-                "q_idx",
-                "q_val",
-                "q_norm",
-                S.common_words(F.col("title_stems"), F.col("query_stems")).alias("comm_title"),
-                S.bag_jaccard(
-                    S.common_words(F.col("title_stems"), F.col("query_stems")),
-                    F.col("title_stems"),
-                    F.col("query_stems"),
-                ).alias("jacc_title"),
-                S.set_jaccard(F.col("title_stems"), F.col("query_stems")).alias("sjacc_title"),
-                S.token_count(F.col("query_stems")).alias("query_length"),
-                S.cosine(
-                    S.sparse_dot(F.col("q_idx"), F.col("q_val"), F.map_from_arrays("t_idx", "t_val")),
-                    F.col("q_norm"),
-                    F.col("t_norm"),
-                ).alias("cos_title_t"),
-            )
-            d = self.description_vectors().select(
-                "product_uid",
-                "desc_row",
-                "desc_stems",
-                F.map_from_arrays("d_idx", "d_val").alias("d_map"),
-                "d_norm",
-            )
-            a = self.attribute_vectors().select(
-                "product_uid",
-                "attr_stems",
-                F.map_from_arrays("a_idx", "a_val").alias("a_map"),
-                "a_norm",
-            )
-            per_row = d.join(a.hint("merge"), "product_uid", "left")
-            pairs = self._pair_join(per_judgment, per_row)
-            q_stems = F.col("query_stems")
-            comm_desc = S.common_words(F.col("desc_stems"), q_stems)
-            comm_attr = S.common_words(F.col("attr_stems"), q_stems)
-            length = F.col("query_length")
-            out = pairs.select(
-                "id",
-                "product_uid",
-                "desc_row",
-                "label",
-                "relevant",
-                "cos_title_t",
-                S.cosine(S.sparse_dot(F.col("q_idx"), F.col("q_val"), F.col("d_map")), F.col("q_norm"), F.col("d_norm")).alias("cos_desc_t"),
-                S.cosine(S.sparse_dot(F.col("q_idx"), F.col("q_val"), F.col("a_map")), F.col("q_norm"), F.col("a_norm")).alias("cos_attr_t"),
-                "jacc_title",
-                S.bag_jaccard(comm_desc, F.col("desc_stems"), q_stems).alias("jacc_desc"),
-                S.bag_jaccard(comm_attr, F.col("attr_stems"), q_stems).alias("jacc_attr"),
-                "comm_title",
-                comm_desc.alias("comm_desc"),
-                comm_attr.alias("comm_attr"),
-                "query_length",
-                S.coverage(F.col("comm_title"), length).alias("title_ratio"),
-                S.coverage(comm_desc, length).alias("desc_ratio"),
-                S.coverage(comm_attr, length).alias("attr_ratio"),
-                "sjacc_title",
-                S.set_jaccard(F.col("desc_stems"), q_stems).alias("sjacc_desc"),
-                S.set_jaccard(F.col("attr_stems"), q_stems).alias("sjacc_attr"),
-            )
-            return out
-
+    @cached_property
+    def pair_features(self) -> DataFrame:
+        """Every pair with label, relevant and its ``exact_features``, saved."""
+        build = lambda: self.exact_features(self.labelled_stems, self.product_texts, self.hot_products, "label", "relevant")
         return self.ws.table("pair_features", build)
 
     @cached_property
@@ -454,36 +452,38 @@ class Corpus:
 
         return self.ws.model("word2vec_shared", fit, Word2VecModel.load)
 
-    def embedding_cosines(self, shared: bool = False) -> DataFrame:
-        """(id, product_uid, desc_row, cos_title_w, cos_desc_w, cos_attr_w) per pair."""
-        if shared:
-            m = self.shared_word_model()
-            models = {f: m for f in FIELDS}
-        else:
-            models = self.word_models()
-        j = embedding.add_embedding(self.labelled_stems, models["title"], "title_stems", "title_w2v")
-        j = embedding.add_embedding(j, models["query"], "query_stems", "search_w2v")
-        per_judgment = j.select(
-            "id",
-            "product_uid",
-            "search_w2v",
-            S.dense_cosine(F.col("title_w2v"), F.col("search_w2v")).alias("cos_title_w"),
-        )
-        d = embedding.add_embedding(self.description_stems, models["description"], "desc_stems", "desc_w2v")
-        a = embedding.add_embedding(self.pair_attribute_stems, models["attributes"], "attr_stems", "attr_w2v")
-        per_row = d.select("product_uid", "desc_row", "desc_w2v").join(
-            a.select("product_uid", "attr_w2v").hint("merge"), "product_uid", "left"
-        )
-        pairs = self._pair_join(per_judgment, per_row)
+    def embedded_pairs(self, texts: DataFrame, products: DataFrame, hot: DataFrame | None, models: dict, *carry: str) -> DataFrame:
+        """title_w2v, search_w2v and the three embedding cosines of each text row with each row of its product.
+
+        The arguments are as for ``exact_features``; ``models`` has a word-vector model for each field.
+        """
+        t = embedding.add_embedding(texts, models["title"], "title_stems", "title_w2v", ["id"])
+        t = embedding.add_embedding(t, models["query"], "query_stems", "search_w2v", ["id"])
+        cos_title = S.dense_cosine(F.col("title_w2v"), F.col("search_w2v"))
+        per_text = t.select("id", "product_uid", *carry, "title_w2v", "search_w2v", cos_title.alias("cos_title_w"))
+        row = ["product_uid", "desc_row"]
+        p = embedding.add_embedding(products, models["description"], "desc_stems", "desc_w2v", row)
+        p = embedding.add_embedding(p, models["attributes"], "attr_stems", "attr_w2v", row)
+        pairs = salted_join(per_text, p.select(*row, "desc_w2v", "attr_w2v"), "product_uid", ["id"], "inner", hot)
         return pairs.select(
             "id",
-            "product_uid",
-            "desc_row",
+            *row,
+            *carry,
+            "title_w2v",
+            "search_w2v",
             "cos_title_w",
             S.dense_cosine(F.col("desc_w2v"), F.col("search_w2v")).alias("cos_desc_w"),
             S.dense_cosine(F.col("attr_w2v"), F.col("search_w2v")).alias("cos_attr_w"),
         )
 
+    def embedding_cosines(self, shared: bool = False) -> DataFrame:
+        """(id, product_uid, desc_row, cos_title_w, cos_desc_w, cos_attr_w) per pair."""
+        columns = ["id", "product_uid", "desc_row", "cos_title_w", "cos_desc_w", "cos_attr_w"]
+        if not shared and self.ws.is_complete("feature_table"):
+            return self.feature_table.select(columns)
+        models = dict.fromkeys(FIELDS, self.shared_word_model()) if shared else self.word_models()
+        return self.embedded_pairs(self.labelled_stems, self.product_texts, self.hot_products, models).select(columns)
+
     # ----------------------------------------------------------- feature table
     def feature_table_path(self) -> str:
         return self.ws.path("feature_table")
@@ -498,22 +498,17 @@ class Corpus:
         features without rebuilding them.
         """
         def build():
-            models = self.word_models(("title", "query"))
-            jv = self.judgment_vectors(keep_vectors=True)
-            jv = embedding.add_embedding(jv, models["title"], "title_stems", "title_w2v")
-            jv = embedding.add_embedding(jv, models["query"], "query_stems", "search_w2v")
-            per_judgment = jv.select(
-                "id",
-                weighting.nonzero_map(F.col("t_idx"), F.col("t_val")).alias("title_tfidf"),
-                weighting.nonzero_map(F.col("q_idx"), F.col("q_val")).alias("search_tfidf"),
-                "title_w2v",
-                "search_w2v",
-                F.col("t_vec").alias("title_tfidf_vec"),
-                F.col("q_vec").alias("search_tfidf_vec"),
+            vectors = ("title_tfidf", "search_tfidf", "title_tfidf_vec", "search_tfidf_vec")
+            texts = self.judgment_vectors(keep_vectors=True).withColumns(
+                {
+                    "title_tfidf": weighting.nonzero_map(F.col("t_idx"), F.col("t_val")),
+                    "search_tfidf": weighting.nonzero_map(F.col("q_idx"), F.col("q_val")),
+                    "title_tfidf_vec": F.col("t_vec"),
+                    "search_tfidf_vec": F.col("q_vec"),
+                }
             )
-            pf = self.pair_features
-            ec = self.embedding_cosines().drop("product_uid")
-            joined = pf.join(ec.hint("merge"), ["id", "desc_row"]).join(per_judgment.hint("merge"), "id")
+            embedded = self.embedded_pairs(texts, self.product_texts, self.hot_products, self.word_models(), *vectors)
+            joined = self.pair_features.join(embedded.drop("product_uid").hint("merge"), ["id", "desc_row"])
             return joined.select(
                 "id",
                 "product_uid",
