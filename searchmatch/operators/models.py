@@ -89,6 +89,16 @@ def set_width(set_id: int) -> int:
     return sum(VECTOR_WIDTHS.get(c, 1) for c in feature_set(set_id))
 
 
+def positions(columns: tuple[str, ...], chosen: tuple[str, ...]) -> list[int]:
+    """Places of the ``chosen`` columns' entries in the vector that ``columns`` assemble to."""
+    places, start = {}, 0
+    for column in columns:
+        width = VECTOR_WIDTHS.get(column, 1)
+        places[column] = range(start, start + width)
+        start += width
+    return [place for column in chosen for place in places[column]]
+
+
 def assemble(df: DataFrame, columns: tuple[str, ...], out: str = "features") -> DataFrame:
     """Concatenate ``columns`` into one vector, in order.
 

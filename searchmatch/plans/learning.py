@@ -7,12 +7,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchmatch.operators import evaluation, models, weighting
+from searchmatch.operators import cross_products, evaluation, models, weighting
 from searchmatch.operators.models import assemble, feature_set, fold_of, set_width, split_side
-from searchmatch.plans.corpus import corpus_for
+from searchmatch.operators.skew import hot_keys
+from searchmatch.plans.corpus import Corpus, corpus_for
+from searchmatch.plans.scoring import stem_new_texts
+from searchmatch.sources.tables import read_table
 
 
 def _features(spark, data_dir, set_id: int = 20) -> DataFrame:
@@ -67,24 +71,69 @@ def _in_parallel(task, items, workers: int = SWEEP_WORKERS) -> list:
 
 
 def regression_sweep(spark: SparkSession, data_dir: str, model: str = "linear") -> DataFrame:
-    """Test mean squared error of one model for each feature set 1 to 25."""
-    # The saved feature table is read back for each set, pruned to that set's columns.
+    """Test mean squared error of one model for each feature set 1 to 25.
+
+    The ridge model needs no more than sums of products of features. These are taken once for all sets
+    without TF-IDF vectors, and each of those sets is solved from its part of them.
+    """
+    # The saved feature table is read back for each other set, pruned to that set's columns.
     ft = corpus_for(spark, data_dir).feature_table.withColumn("_split", split_side(F.col("id")))
-    sizes = {r["_split"]: r["count"] for r in ft.groupBy("_split").count().collect()}
+    sums = {}
+    if model == "linear":
+        narrow = [set_id for set_id in range(1, 26) if not set(feature_set(set_id)) & set(models.VECTOR_COLUMNS)]
+        columns = tuple(dict.fromkeys(c for set_id in narrow for c in feature_set(set_id)))
+        sums = cross_products.by_side(assemble(ft, columns), "features", "label", "_split")
+        sizes = {side: int(total[0, 0]) for side, total in sums.items()}
+    else:
+        narrow = []
+        sizes = {r["_split"]: r["count"] for r in ft.groupBy("_split").count().collect()}
     n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
 
-    def fit_one(set_id: int):
+    def error_of(set_id: int):
+        if not n_train or not n_test:
+            return None
+        if set_id in narrow:
+            chosen = models.positions(columns, feature_set(set_id))
+            return cross_products.squared_error(sums["test"], chosen, *cross_products.ridge(sums["train"], chosen, 0.1))
         data = assemble(ft, feature_set(set_id)).select("label", "features", "_split")
-        train = data.where(F.col("_split") == "train")
-        test = data.where(F.col("_split") == "test")
-        fitted = models.regressor(model, set_width(set_id), n_rows=n_train).fit(train)
-        mse = fitted.transform(test).agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
-        return (model, set_id, n_train, n_test, float(mse) if mse is not None else None)
+        fitted = models.regressor(model, set_width(set_id), n_rows=n_train).fit(data.where("_split = 'train'"))
+        tested = fitted.transform(data.where("_split = 'test'"))
+        return float(tested.agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0])
 
-    rows = _in_parallel(fit_one, range(1, 26))
+    rows = [(model, set_id, n_train, n_test, mse) for set_id, mse in zip(range(1, 26), _in_parallel(error_of, range(1, 26)))]
     return spark.createDataFrame(rows, "model string, set_id int, n_train bigint, n_test bigint, mse double")
 
 
+def relevance_model(corpus: Corpus) -> LinearRegressionModel:
+    """Ridge regression of the graded label on the 16 features of all judged pairs, fitted once and saved."""
+
+    def fit():
+        pairs = assemble(corpus.feature_table, feature_set(20)).select("label", "features")
+        return models.ridge(0.1, 16, pairs.count()).fit(pairs)
+
+    return corpus.ws.model("ridge_all_pairs", fit, LinearRegressionModel.load)
+
+
+def predict_pending_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graded relevance that the judged pairs' model expects for every pending pair.
+
+    Document frequencies, word vectors and the model come from judged data alone and are saved, so later
+    pending pairs are scored without any fit. A product with several descriptions gets their mean.
+    """
+    c = corpus_for(spark, data_dir)
+    model, save = relevance_model(c), c.ws.saver("pending_relevance")
+    pending = read_table(spark, data_dir, "pending_pairs").dropDuplicates(["id"])
+    fields = {"title_stems": "product_title", "query_stems": "search_term"}
+    texts = save(stem_new_texts(pending, ["id"], fields, ["product_uid"]), "texts")
+    products = save(c.product_texts_of(texts.select("product_uid").distinct()), "products")
+    hot = hot_keys(texts, "product_uid", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    exact = c.exact_features(texts, products, hot)
+    embedded = c.embedded_pairs(texts, products, hot, c.word_models()).select("id", "desc_row", "cos_title_w", "cos_desc_w", "cos_attr_w")
+    predicted = model.transform(assemble(exact.join(embedded.hint("merge"), ["id", "desc_row"]), feature_set(20)))
+    # rounded, as the order of a sum can change its last digits
+    return predicted.groupBy("id", "product_uid").agg(F.round(F.avg("prediction"), 12).alias("prediction"))
+
+
 def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validation of the ridge penalty on the training side."""
     train, _ = _split(_features(spark, data_dir, 20))

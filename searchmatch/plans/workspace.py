@@ -166,6 +166,11 @@ class Workspace:
             self.publish(staging, name)
         return self.spark.read.parquet(self.path(name))
 
+    def saver(self, job: str) -> Callable[[DataFrame, str], DataFrame]:
+        """A function that saves the tables of one run of ``job`` in a new folder, and reads them back."""
+        folder = f"runs/{job}-{uuid.uuid4().hex}"
+        return lambda rows, name: self.table(f"{folder}/{name}", lambda: rows)
+
     def model(self, name: str, fit: Callable[[], object], loader: Callable[[str], object]):
         """Load saved MLlib model ``name``, fitting and saving it first if needed."""
         marker = f"{self.path(name)}/metadata/_SUCCESS"
