@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from searchmatch.llm.shared import document_key, saved
+from searchmatch.llm.shared import document_key, packed, saved
 
 PHRASE_WORDS = 10
 #: Benchmark terms that one pass over the corpus looks for. More terms take more passes.
@@ -184,5 +184,6 @@ def keyed(documents: DataFrame) -> DataFrame:
 def uncontaminated(documents: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
     """The rows of ``documents`` without an exact match, with their own columns."""
     matches, _ = find_phrases(keyed(documents.select("doc_id", "text")), items, length)
-    found = matches.where("exact").select("doc_key").distinct()
-    return keyed(documents).join(found, "doc_key", "left_anti").select(documents.columns)
+    # saved, so that Spark knows how few they are and needn't shuffle the texts
+    found = saved(matches.where("exact").select("doc_key").distinct())
+    return packed(documents, "doc_key", "doc_id", "text").join(found, "doc_key", "left_anti").select("row.*")

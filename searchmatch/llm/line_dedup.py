@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from searchmatch.llm.shared import document_key, saved
+from searchmatch.llm.shared import document_key, packed, saved
 
 WINDOW_LINES = 3
 
@@ -47,21 +47,21 @@ def repeated_spans(windows: DataFrame) -> DataFrame:
     return spans.groupBy("line_key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed_spans"))
 
 
-def remove_repeated_lines(documents: DataFrame) -> DataFrame:
-    """All columns of ``documents``, ``text`` without repeated runs of lines, and ``n_removed_lines``.
+def remove_repeated_lines(documents: DataFrame, count_as: str = "n_removed_lines") -> DataFrame:
+    """All columns of ``documents``, ``text`` without repeated runs of lines, and the number of removed lines.
 
-    Columns of ``documents`` named line_key, removed_spans or n_removed_lines are replaced or dropped.
+    A column of ``documents`` named ``count_as``, as that number is, is replaced.
     """
-    keyed = documents.drop("removed_spans", "n_removed_lines").withColumn("line_key", document_key("doc_id", "text"))
-    spans = repeated_spans(saved(line_windows(keyed)))
-    lines = F.split("text", "\n")
+    documents = documents.drop(count_as)
+    spans = repeated_spans(saved(line_windows(documents.select("doc_id", "text", document_key("doc_id", "text").alias("line_key")))))
+    text = F.col("row.text")
+    lines = F.split(text, "\n")
     starts = F.concat(F.array(F.lit(0)), F.col("removed_spans.last"))
     ends = F.concat(F.col("removed_spans.first"), F.array(F.size(lines)))
     kept = F.flatten(F.zip_with(starts, ends, lambda first, last: F.slice(lines, first + 1, last - first)))
     removed = F.size(lines) - F.size(kept)
-    return (
-        keyed.join(spans, "line_key", "left")
-        .withColumn("n_removed_lines", F.when(F.col("removed_spans").isNull(), 0).otherwise(removed).cast("long"))
-        .withColumn("text", F.when(F.col("removed_spans").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .drop("line_key", "removed_spans")
+    whole = F.col("removed_spans").isNull()
+    return packed(documents, "line_key", "doc_id", "text").join(spans, "line_key", "left").select(
+        *(F.col(f"row.`{c}`") if c != "text" else F.when(whole, text).otherwise(F.array_join(kept, "\n")).alias("text") for c in documents.columns),
+        F.when(whole, 0).otherwise(removed).cast("long").alias(count_as),
     )

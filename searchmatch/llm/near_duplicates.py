@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchmatch.llm.graph import connected_components
-from searchmatch.llm.shared import document_key, saved
+from searchmatch.llm.shared import document_key, packed, saved
 from searchmatch.llm.textbytes import NOT_SPACE, blocks, mixed, prefix_hashes, runs, span_hashes
 
 RUN_WORDS = 5
@@ -232,4 +232,5 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     row = document_key("doc_id", "text")
     grouped = with_groups(documents.select("doc_id", "text")).select("group_key", F.struct("doc_id", row.alias("row_key")).alias("row"))
     first = grouped.groupBy("group_key").agg(F.min("row").alias("row")).select("row.row_key")
-    return documents.withColumn("row_key", row).join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(documents.columns)
+    kept = packed(documents, "row_key", "doc_id", "text").join(first, "row_key", "left_semi")
+    return kept.dropDuplicates(["row_key"]).select("row.*")

@@ -26,11 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from searchmatch.llm.repetition import WORD
 from searchmatch.llm.shared import saved
 from searchmatch.operators.skew import hot_counts, salted_join
 
-#: Words are runs of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
 #: Ids that differ in these last bits only are joined before a node's digest reads them.
 BLOCK_BITS = 8
 _LOADS = ("n_leaves", "saved_tokens")

@@ -21,6 +21,8 @@ from searchmatch.llm.textbytes import NOT_SPACE, blocks, mixed, prefix_hashes, r
 #: Words in the shortest repeated substring that counts.
 SHORTEST_REPEAT = 5
 LEAST_WORDS = 10
+#: A word, as the rules count them.
+WORD = r"[^\x20\x09-\x0D]+"
 #: Percentage of words in repeated substrings that a kept text may have.
 MOST_REPEATED_PERCENT = 20
 #: Words in the longest repeat that a kept text may have: a long passage that stands twice is no prose.

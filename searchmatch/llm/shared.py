@@ -25,3 +25,11 @@ def document_key(*columns: str) -> Column:
     """16 bytes that name a row by its values, nulls included. Rows equal in them all share the key."""
     parts = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-")) for c in columns]
     return F.unhex(F.md5(F.concat_ws("\0", *parts)))
+
+
+def packed(documents: DataFrame, name: str, *columns: str) -> DataFrame:
+    """``row``, a whole row of ``documents``, and its ``document_key`` of ``columns`` as ``name``.
+
+    ``row.*`` gives the row back, whatever its columns are called.
+    """
+    return documents.select(F.struct("*").alias("row"), document_key(*columns).alias(name))
