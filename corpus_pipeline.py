@@ -16,10 +16,17 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the runs of lines that stand earlier; those that this leaves without text go."""
-    cleaned = line_dedup.remove_repeated_lines(docs)
-    emptied = (F.col("n_removed_lines") > 0) & (F.trim("text") == "")
-    return cleaned.where(~emptied | F.col("text").isNull()).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Documents without the runs of lines that stand earlier.
+
+    What this leaves of a text must still have the words that the quality rules ask for: a copy with
+    few changes would otherwise live on as scraps.
+    """
+    count = "n_removed_lines"
+    while count in docs.columns:
+        count += "_"
+    cleaned = line_dedup.remove_repeated_lines(docs, count)
+    is_scrap = (F.col(count) > 0) & (F.regexp_count("text", F.lit(repetition.WORD)) < repetition.LEAST_WORDS)
+    return cleaned.where(~is_scrap | F.col("text").isNull()).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
