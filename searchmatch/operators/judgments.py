@@ -1,4 +1,4 @@
-"""Cleaning the judgment feed: one row per id, labels, quarantine and merges."""
+"""Cleaning the judgment feed: one row per id, labels, quarantine and latest judgments."""
 
 from __future__ import annotations
 
@@ -67,16 +67,24 @@ def latest_per_pair(valid: DataFrame) -> DataFrame:
     )
 
 
-JUDGMENT_LOG_COLUMNS = ("id", "product_uid", "search_term", "label", "judged_at")
+def label_noise(valid: DataFrame) -> DataFrame:
+    """How much repeated judgments of one pair differ: n_pairs, n_judgments, noise_mse and share_flipped.
 
-
-def combine_latest(pairs: DataFrame, added: DataFrame) -> DataFrame:
-    """One table of two from ``latest_per_pair`` that were built from different judgment ids."""
-    latest = F.max(F.struct("judged_at", "id", "label")).alias("latest")
-    grouped = pairs.unionByName(added).groupBy("product_uid", "search_term").agg(
-        latest, F.sum("n_judgments").alias("n_judgments")
+    Only pairs of a product and an exact search text with two ids or more count. Their squared error
+    around the pair's mean, corrected for that mean, is what no model can be expected to beat.
+    """
+    pairs = valid.groupBy("product_uid", "search_term").agg(
+        F.count("*").alias("n"),
+        (F.var_pop("label") * F.count("*")).alias("squares"),
+        (F.min("relevant") != F.max("relevant")).cast("double").alias("flipped"),
+    )
+    n_pairs, n_judgments = F.count("*"), F.coalesce(F.sum("n"), F.lit(0).cast("long"))
+    return pairs.where("n > 1").agg(
+        n_pairs.alias("n_pairs"),
+        n_judgments.alias("n_judgments"),
+        (F.sum("squares") / F.nullif(n_judgments - n_pairs, F.lit(0))).alias("noise_mse"),
+        F.avg("flipped").alias("share_flipped"),
     )
-    return grouped.select("product_uid", "search_term", "latest.id", "latest.label", "latest.judged_at", "n_judgments")
 
 
 def label_distribution(labels: DataFrame) -> DataFrame:

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from searchmatch.operators import catalog, judgments
 from searchmatch.plans.corpus import corpus_for
-from searchmatch.plans.merges import PairTable
-from searchmatch.plans.workspace import Workspace
 
 
 def judgment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +24,14 @@ def judgment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_judgments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each (product, exact search text) with its latest usable judgment, via an upsert."""
-    table = PairTable(Workspace.for_state(spark, data_dir), "latest_judgments")
-    return table.upsert(corpus_for(spark, data_dir).valid)
+    """Each (product, exact search text) with its latest usable judgment, saved for the judgments as they are now."""
+    c = corpus_for(spark, data_dir)
+    return c.ws.table("latest_judgments", lambda: judgments.latest_per_pair(c.valid))
+
+
+def label_noise_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The squared error that remains between repeated judgments of the same pair."""
+    return judgments.label_noise(corpus_for(spark, data_dir).valid)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,3 +195,13 @@ FROM product_attributes
 WHERE product_uid IS NOT NULL
 GROUP BY product_uid
 """
+
+LABEL_NOISE_FLOOR_SQL = _USABLE + """
+    , pairs AS (
+        SELECT count(*) AS n, var_pop(label) * count(*) AS squares, CAST(min(label) < 2 AND max(label) >= 2 AS INT) AS flipped
+        FROM labelled WHERE label IS NOT NULL GROUP BY product_uid, search_term HAVING count(*) > 1
+    )
+    SELECT count(*) AS n_pairs, coalesce(sum(n), 0) AS n_judgments,
+        sum(squares) / nullif(sum(n) - count(*), 0) AS noise_mse, avg(flipped) AS share_flipped
+    FROM pairs
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeansModel
@@ -16,6 +17,7 @@ from searchmatch.operators.models import assemble, feature_set, fold_of, set_wid
 from searchmatch.operators.skew import hot_keys
 from searchmatch.plans.corpus import Corpus, corpus_for
 from searchmatch.plans.scoring import stem_new_texts
+from searchmatch.plans.workspace import Workspace
 from searchmatch.sources.tables import read_table
 
 
@@ -114,6 +116,17 @@ def relevance_model(corpus: Corpus) -> LinearRegressionModel:
     return corpus.ws.model("ridge_all_pairs", fit, LinearRegressionModel.load)
 
 
+def _predictions(corpus: Corpus, texts: DataFrame, products: DataFrame, *carry: str) -> DataFrame:
+    """The saved model's prediction for each row of ``texts`` with each row of its product.
+
+    ``texts`` and ``products`` are as for ``Corpus.exact_features``. Nothing is fitted on them.
+    """
+    hot = hot_keys(texts, "product_uid", int(corpus.spark.conf.get("spark.sql.shuffle.partitions")))
+    exact = corpus.exact_features(texts, products, hot, *carry)
+    embedded = corpus.embedded_pairs(texts, products, hot, corpus.word_models()).select("id", "desc_row", "cos_title_w", "cos_desc_w", "cos_attr_w")
+    return relevance_model(corpus).transform(assemble(exact.join(embedded.hint("merge"), ["id", "desc_row"]), feature_set(20)))
+
+
 def predict_pending_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graded relevance that the judged pairs' model expects for every pending pair.
 
@@ -121,17 +134,65 @@ def predict_pending_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     pending pairs are scored without any fit. A product with several descriptions gets their mean.
     """
     c = corpus_for(spark, data_dir)
-    model, save = relevance_model(c), c.ws.saver("pending_relevance")
+    save = c.ws.saver("pending_relevance")
     pending = read_table(spark, data_dir, "pending_pairs").dropDuplicates(["id"])
     fields = {"title_stems": "product_title", "query_stems": "search_term"}
     texts = save(stem_new_texts(pending, ["id"], fields, ["product_uid"]), "texts")
     products = save(c.product_texts_of(texts.select("product_uid").distinct()), "products")
-    hot = hot_keys(texts, "product_uid", int(spark.conf.get("spark.sql.shuffle.partitions")))
-    exact = c.exact_features(texts, products, hot)
-    embedded = c.embedded_pairs(texts, products, hot, c.word_models()).select("id", "desc_row", "cos_title_w", "cos_desc_w", "cos_attr_w")
-    predicted = model.transform(assemble(exact.join(embedded.hint("merge"), ["id", "desc_row"]), feature_set(20)))
     # rounded, as the order of a sum can change its last digits
-    return predicted.groupBy("id", "product_uid").agg(F.round(F.avg("prediction"), 12).alias("prediction"))
+    return _predictions(c, texts, products).groupBy("id", "product_uid").agg(F.round(F.avg("prediction"), 12).alias("prediction"))
+
+
+class TrainingSearches(Corpus):
+    """The judgments of a corpus whose searches are on the training side, with all products.
+
+    A search is its different stems in order, so its spelling, case and word order don't matter.
+    """
+
+    def __init__(self, whole: Corpus):
+        super().__init__(whole.spark, whole.data_dir, Workspace(whole.spark, whole.ws.path("training_searches")), whole.num_buckets, whole.seed, whole.word2vec_partitions)
+        self.whole = whole
+
+    @cached_property
+    def sides(self) -> DataFrame:
+        """(id, search, side) of every judgment."""
+        words = F.array_sort(F.array_remove(F.array_distinct("query_stems"), ""))
+        search = F.coalesce(F.array_join(words, " "), F.lit(""))
+        build = lambda: self.whole.judgment_stems.select("id", search.alias("search")).withColumn("side", split_side(F.col("search")))
+        return self.ws.table("sides", build)
+
+    @property
+    def judgments(self) -> DataFrame:
+        return self.whole.judgments.join(self.sides.where("side = 'train'"), "id", "left_semi")
+
+    @property
+    def judgment_stems(self) -> DataFrame:
+        return self.whole.judgment_stems
+
+    @property
+    def description_stems(self) -> DataFrame:
+        return self.whole.description_stems
+
+    @property
+    def attribute_stems(self) -> DataFrame:
+        return self.whole.attribute_stems
+
+
+def evaluate_unseen_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared error of the relevance model on searches that no statistic, word vector or coefficient has seen."""
+    whole = corpus_for(spark, data_dir)
+    known = TrainingSearches(whole)
+    texts = known.ws.table("test_texts", lambda: whole.labelled_stems.join(known.sides.where("side = 'test'").drop("side"), "id"))
+    products = known.product_texts_of(whole.descriptions.select("product_uid").join(texts, "product_uid", "left_semi").distinct())
+    train = known.title_coverage.agg(F.count("*").alias("n"), F.avg("label").alias("mean")).first()
+    test = texts.select("product_uid", "search", "label").join(whole.descriptions.select("product_uid").hint("merge"), "product_uid")
+    sizes = test.agg(F.count("*").alias("n"), F.count_distinct("search").alias("searches")).first()
+    errors = (None, None)
+    if train["n"] and sizes["n"]:
+        scored = _predictions(known, texts, products, "label")
+        errors = scored.agg(F.avg((F.col("label") - train["mean"]) ** 2), F.avg((F.col("label") - F.col("prediction")) ** 2)).first()
+    row = (train["n"], sizes["n"], sizes["searches"], *errors)
+    return spark.createDataFrame([row], "n_train bigint, n_test bigint, n_test_searches bigint, baseline_mse double, mse double")
 
 
 def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,8 +300,9 @@ def _clustering_sweep(spark, data_dir, name: str, estimator_for) -> tuple[list,
         data = assemble(ft, feature_set(set_id)).select("relevant", "features")
         model = estimator_for(set_width(set_id)).fit(data)
         clustered = model.transform(data).withColumn("cluster", F.col("cluster").cast("double"))
-        sil = evaluation.silhouette(clustered, "features", "cluster")
-        acc = clustered.agg(F.avg((F.col("cluster") == F.col("relevant")).cast("double"))).first()[0]
+        agreement = F.avg((F.col("cluster") == F.col("relevant")).cast("double"))
+        acc, n_groups = clustered.agg(agreement, F.count_distinct("cluster")).first()
+        sil = evaluation.silhouette(clustered, "features", "cluster", n_groups)
         centers = [(set_id, i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
         return (set_id, set_width(set_id), n_rows, sil, float(acc), float(max(acc, 1 - acc))), centers
 

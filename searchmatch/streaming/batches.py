@@ -9,6 +9,8 @@ underscore and are ignored by Spark's file listing.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from searchmatch.plans.workspace import Workspace
@@ -39,24 +41,11 @@ class BatchFolderSink:
         return spark.read.schema(schema).parquet(f"{path}/batch=*")
 
 
-def stream_folder(workspace: Workspace, name: str, source: str) -> str:
+def home_of(workspace: Workspace, name: str, source: str) -> str:
     """Folder in ``workspace`` for the checkpoint and output of a stream over the files of ``source``.
 
-    Spark reads each path once. So files that were added continue in the same
-    folder, but once a file was replaced, the stream starts anew in the next one.
+    The checkpoint knows which files were read, and added ones continue there. As a stream never reads
+    a path twice, the folder is named after the oldest file: a table written anew starts a new stream.
     """
-    number = 1
-    while workspace.files.exists(workspace.path(f"streams/{name}/{number + 1:04d}")):
-        number += 1
-    files = {file for file in workspace.files.listing(source) if file[0].rsplit("/", 1)[1][0] not in "_."}
-    known = f"streams/{name}/{number:04d}/files"
-    seen = set()
-    if workspace.is_complete(known):
-        seen = {tuple(row) for row in workspace.spark.read.parquet(workspace.path(known)).collect()}
-    if {path for path, _, _ in files - seen} & {path for path, _, _ in seen}:
-        number, seen = number + 1, set()
-        known = f"streams/{name}/{number:04d}/files"
-    if files - seen:
-        added = workspace.spark.createDataFrame(sorted(files - seen), "path string, size bigint, modified bigint")
-        added.coalesce(1).write.mode("append").parquet(workspace.path(known))
-    return f"streams/{name}/{number:04d}"
+    files = [(modified, path, size) for path, size, modified in workspace.files.listing(source) if path.rsplit("/", 1)[1][0] not in "_."]
+    return f"streams/{name}/{hashlib.sha256(repr(min(files, default=None)).encode()).hexdigest()[:16]}"

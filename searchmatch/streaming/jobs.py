@@ -25,7 +25,7 @@ from searchmatch.plans.corpus import corpus_for
 from searchmatch.plans.scoring import SCORE_SCHEMA, PairScorer
 from searchmatch.plans.workspace import Workspace
 from searchmatch.sources.tables import JUDGMENTS, PENDING_PAIRS, table_path
-from searchmatch.streaming.batches import BatchFolderSink, stream_folder
+from searchmatch.streaming.batches import BatchFolderSink, home_of
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ DAILY_PARTIAL_SCHEMA = "day date, n bigint, sum_label double, sum_relevant doubl
 def ingest_judgments(spark: SparkSession, data_dir: str, source: DataFrame | None = None, name: str = "judgment_ingest"):
     """Run the ingest stream to the end; returns (clean sink, quarantine sink)."""
     ws = Workspace.for_state(spark, data_dir)
-    folder = f"streams/{name}" if source is not None else stream_folder(ws, name, table_path(data_dir, "judgments"))
+    folder = f"streams/{name}" if source is not None else home_of(ws, name, table_path(data_dir, "judgments"))
     clean = BatchFolderSink(ws, f"{folder}/clean")
     quarantine = BatchFolderSink(ws, f"{folder}/quarantine")
     stream = source if source is not None else stream_source(spark, data_dir, "judgments", JUDGMENTS)
@@ -112,7 +112,7 @@ def stream_judgment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_relevance(spark: SparkSession, data_dir: str, source: DataFrame | None = None, name: str = "daily_relevance") -> DataFrame:
     """Run the daily stream to the end and return the per-day table."""
     ws = Workspace.for_state(spark, data_dir)
-    folder = f"streams/{name}" if source is not None else stream_folder(ws, name, table_path(data_dir, "judgments"))
+    folder = f"streams/{name}" if source is not None else home_of(ws, name, table_path(data_dir, "judgments"))
     partials = BatchFolderSink(ws, f"{folder}/partials")
     stream = source if source is not None else stream_source(spark, data_dir, "judgments", JUDGMENTS)
 
@@ -158,7 +158,7 @@ def score_pending_stream(spark: SparkSession, data_dir: str, source: DataFrame |
     """Run the pending-pair scoring stream to the end and return the sink."""
     c = corpus_for(spark, data_dir)
     scorer = PairScorer(c)
-    folder = f"streams/{name}" if source is not None else stream_folder(c.ws, name, table_path(data_dir, "pending_pairs"))
+    folder = f"streams/{name}" if source is not None else home_of(c.ws, name, table_path(data_dir, "pending_pairs"))
     sink = BatchFolderSink(c.ws, f"{folder}/scores")
     stream = source if source is not None else stream_source(spark, data_dir, "pending_pairs", PENDING_PAIRS)
 

@@ -12,6 +12,7 @@ CASES = {
     "judgment_labels": (cleaning.judgment_labels, cleaning.JUDGMENT_LABELS_SQL),
     "judgment_quarantine": (cleaning.judgment_quarantine, cleaning.JUDGMENT_QUARANTINE_SQL),
     "label_distribution": (cleaning.label_distribution, cleaning.LABEL_DISTRIBUTION_SQL),
+    "label_noise_floor": (cleaning.label_noise_floor, cleaning.LABEL_NOISE_FLOOR_SQL),
     "product_judgment_stats": (cleaning.product_judgment_stats, cleaning.PRODUCT_JUDGMENT_STATS_SQL),
     "latest_judgments": (cleaning.latest_judgments, cleaning.LATEST_JUDGMENTS_SQL),
     "attribute_documents": (cleaning.attribute_documents, cleaning.ATTRIBUTE_DOCUMENTS_SQL),
