@@ -9,8 +9,10 @@ there, until a turn finds no more links. So work grows with a bucket's size, not
 
 A bucket whose members are then still in several groups can hide links between them, as when many texts
 share a long template. These members are searched exactly: two texts of similarity 0.8 share one of the
-rarest 20% of the longer one's runs, and of the rarest 11% of the shorter one's, plus one each. Members
-of different groups that share such runs are compared too.
+rarest 20% of the longer one's runs, and of the rarest 11% of the shorter one's, plus one each. A text
+outside a bucket's main group is first compared with one member, the pivot, of each group that it shares
+such runs with. If they match, the groups are one. If not, insertions and deletions make a true distance,
+and only members about as far from the pivot as the text is can still match it. Only they are compared.
 
 A comparison aligns the two sequences of runs within the band that a similarity of 0.8 leaves, and
 divides the aligned runs by all runs of both. At this similarity two texts share one of the sketches
@@ -36,6 +38,8 @@ from searchmatch.llm.textbytes import NOT_SPACE, blocks, mixed, prefix_hashes, r
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
+#: Edits between similar texts, as a share of the runs of both, at most.
+EDITS = (1 - SIMILARITY) / (1 + SIMILARITY)
 SKETCHES = 12
 RUNS_PER_SKETCH = 3
 #: Entries of the table that tells common runs from rare ones.
@@ -80,29 +84,43 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return found.view(np.int64)
 
 
+def _in_order(places: np.ndarray) -> int:
+    """Length of the longest increasing subsequence."""
+    if np.all(places[1:] > places[:-1]):
+        return len(places)
+    ends: list[int] = []
+    for place in places.tolist():
+        k = bisect_left(ends, place)
+        ends[k : k + 1] = [place]
+    return len(ends)
+
+
+def _shared_places(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the common runs in both texts, by the place in the first."""
+    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    order = np.argsort(i)
+    return i[order], j[order]
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Runs in the best alignment, as a share of all runs of both; 0 if it is sure to be under SIMILARITY."""
     total = len(a) + len(b)
     least = SIMILARITY / (1 + SIMILARITY) * total
     if min(len(a), len(b)) < least:
         return 0.0
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    j = j[np.argsort(i)]
-    i = np.sort(i)
+    i, j = _shared_places(a, b)
     j = j[np.abs(i - j) <= total - 2 * least]
     if len(j) < least:
         return 0.0
-    if np.all(j[1:] > j[:-1]):
-        common = len(j)
-    else:
-        ends: list[int] = []
-        for place in j.tolist():
-            k = bisect_left(ends, place)
-            ends[k : k + 1] = [place]
-        common = len(ends)
+    common = _in_order(j)
     return common / (total - common)
 
 
+def edits(a: np.ndarray, b: np.ndarray) -> int:
+    """Runs to delete and insert to turn one text's runs into the other's. No detour by a third text is shorter."""
+    return len(a) + len(b) - 2 * _in_order(_shared_places(a, b)[1])
+
+
 def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hashes = map(word_runs, word_hashes(batch.column("text")))
@@ -116,6 +134,13 @@ def compare(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([aligned_similarity(a, b) for a, b in pairs], pa.float64())
 
 
+def measure(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Edits between pairs of texts, and whether they are few enough for the texts to be similar."""
+    pairs = [(edits(a, b), len(a) + len(b)) for a, b in zip(map(word_runs, word_hashes(left)), map(word_runs, word_hashes(right)))]
+    near = [found <= EDITS * total + 1e-6 for found, total in pairs]
+    return pa.StructArray.from_arrays([pa.array([found for found, _ in pairs], pa.int64()), pa.array(near, pa.bool_())], ["away", "near"])
+
+
 def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often runs stand in a partition, summed over those that share a slot."""
     totals = np.zeros(RARITY_SLOTS, np.int64)
@@ -161,19 +186,32 @@ def hidden_pairs(crowd: DataFrame, members: DataFrame, found: DataFrame) -> Data
     largest = sizes.groupBy(*bucket).agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("groups"))
     mixed_up = grouped.join(largest.where("groups > 1"), bucket)
     loose = mixed_up.groupBy("text_key", "component").agg(F.max(F.col("component") != F.col("main")).alias("loose"))
-    rare = saved(rare_runs(saved(crowd.select("text_key", "text").join(loose, "text_key"))))
-    names = ["run", "place", "size", "text_key", "component"]
-    side = lambda rows, x: rows.select("run", *(F.col(c).alias(f"{x}_{c}") for c in names[1:]))
+    searched = saved(crowd.select("text_key", "text").join(loose, "text_key"))
+    rare = saved(rare_runs(searched))
+    # a group is named after one of its texts, which serves as its pivot
+    shared = rare.where("loose").select("run", "text_key", F.col("component").alias("own"))
+    shared = saved(shared.join(rare.select("run", "component").distinct(), "run").where("own <> component").drop("own"))
+    meetings = shared.select("text_key", "component", F.lit(False).alias("is_own")).distinct()
+    meetings = meetings.union(searched.select("text_key", "component", F.lit(True)))
+    pivots = crowd.select(F.col("text_key").alias("component"), F.col("text").alias("pivot_text"))
+    measured = meetings.join(crowd.select("text_key", "text"), "text_key").join(pivots, "component")
+    distance = F.arrow_udf(measure, "struct<away:bigint,near:boolean>")("text", "pivot_text")
+    away = saved(measured.withColumn("distance", distance).select("text_key", "component", "is_own", "distance.*"))
+    matched = away.where("near and not is_own").select(F.col("text_key").alias("x"), F.col("component").alias("m"))
+
     # what both texts have from the shared run on must suffice for the similarity
-    least = (F.col("a_size") + F.col("b_size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
-    left = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
-    shorter = rare.where(F.col("size") - F.col("place") >= 2 * SIMILARITY / (1 + SIMILARITY) * F.col("size") - 1e-6)
-    pairs = None
-    for a, b in ((shorter.where("loose"), rare), (shorter.where("not loose"), rare.where("loose"))):
-        both = side(a, "a").join(side(b, "b"), "run").where((F.col("a_size") <= F.col("b_size")) & (left >= least))
-        both = both.where("a_component <> b_component").select(F.least("a_text_key", "b_text_key").alias("a"), F.greatest("a_text_key", "b_text_key").alias("b"))
-        pairs = both if pairs is None else pairs.union(both)
-    return pairs.distinct()
+    least = SIMILARITY / (1 + SIMILARITY)
+    rare = rare.withColumn("serves", F.col("size") - F.col("place") >= 2 * least * F.col("size") - 1e-6)
+    side = lambda rows, x: rows.select("run", "component", *(F.col(c).alias(f"{x}_{c}") for c in ("text_key", "size", "place", "serves", "away")))
+    strangers = side(shared.join(away.where("not near and not is_own"), ["text_key", "component"]).join(rare.drop("component"), ["run", "text_key"]), "x")
+    members = side(rare.join(away.where("is_own"), ["text_key", "component"]), "m")
+    both = F.col("x_size") + F.col("m_size")
+    left = F.least(F.col("x_size") - F.col("x_place"), F.col("m_size") - F.col("m_place"))
+    shorter = F.when(F.col("x_size") <= F.col("m_size"), F.col("x_serves")).otherwise(F.col("m_serves"))
+    reachable = F.abs(F.col("x_away") - F.col("m_away")) <= EDITS * both + 1e-6
+    pairs = strangers.join(members, ["run", "component"]).where((left >= both * least - 1e-6) & shorter & reachable)
+    pairs = matched.union(pairs.select("x_text_key", "m_text_key")).where("x <> m")
+    return pairs.select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")).distinct()
 
 
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
