@@ -8,13 +8,14 @@ those that it doesn't match are dealt into finer buckets, by one more sketch eac
 there, until a turn finds no more links. So work grows with a bucket's size, not its square.
 
 A bucket whose members are then still in several groups can hide links between them, as when many texts
-share a long template. These members are searched exactly: two texts of similarity 0.8 share one of the
-rarest 20% of the longer one's runs, and of the rarest 11% of the shorter one's, plus one each. Members
-of different groups that share such runs are compared too.
+share a long template. These members are searched by their rarest runs: two texts that have 80% of all
+their runs in common share one of the rarest 20% of the longer one's runs, and of the rarest 11% of the
+shorter one's, plus one each. Members of different groups that share such runs are compared too.
 
-A comparison aligns the two sequences of runs within the band that a similarity of 0.8 leaves, and
-divides the aligned runs by all runs of both. At this similarity two texts share one of the sketches
-with a probability of 0.9998, and of more for closer ones.
+A comparison aligns the runs of two texts within the band that a similarity of 0.8 leaves, and divides
+the words in aligned runs by all words of both. So a changed word costs one word, not the five runs
+that hold it. Texts with 80% of their runs in common always reach 0.8; they share one of the sketches
+with a probability of 0.99999, and texts with one word in twenty changed with one of 0.99.
 
 Texts of fewer than five words are one run. Equal texts are one text from the start, whatever their
 length; null and empty texts equal only themselves. Repeated rows are copies like others.
@@ -36,7 +37,7 @@ from searchmatch.llm.textbytes import NOT_SPACE, blocks, mixed, prefix_hashes, r
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
-SKETCHES = 12
+SKETCHES = 16
 RUNS_PER_SKETCH = 3
 #: Entries of the table that tells common runs from rare ones.
 RARITY_SLOTS = 1 << 20
@@ -80,26 +81,41 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return found.view(np.int64)
 
 
+def in_order(places: np.ndarray) -> np.ndarray:
+    """Indices of a longest increasing part of different numbers."""
+    if np.all(places[1:] > places[:-1]):
+        return np.arange(len(places))
+    ends: list[int] = []
+    last: list[int] = []
+    before = []
+    for k, place in enumerate(places.tolist()):
+        size = bisect_left(ends, place)
+        ends[size : size + 1] = [place]
+        last[size : size + 1] = [k]
+        before.append(last[size - 1] if size else -1)
+    chain = [last[-1]]
+    while before[chain[-1]] >= 0:
+        chain.append(before[chain[-1]])
+    return np.array(chain[::-1])
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Runs in the best alignment, as a share of all runs of both; 0 if it is sure to be under SIMILARITY."""
+    """Words in the aligned runs of two word sequences, as a share of all words of both; 0 if it is sure to be under SIMILARITY."""
     total = len(a) + len(b)
     least = SIMILARITY / (1 + SIMILARITY) * total
     if min(len(a), len(b)) < least:
         return 0.0
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    j = j[np.argsort(i)]
-    i = np.sort(i)
-    j = j[np.abs(i - j) <= total - 2 * least]
-    if len(j) < least:
+    _, i, j = np.intersect1d(word_runs(a), word_runs(b), assume_unique=True, return_indices=True)
+    order = np.argsort(i)
+    i, j = i[order], j[order]
+    near = np.abs(i - j) <= total - 2 * least
+    i, j = i[near], j[near]
+    if RUN_WORDS * len(i) < least:
         return 0.0
-    if np.all(j[1:] > j[:-1]):
-        common = len(j)
-    else:
-        ends: list[int] = []
-        for place in j.tolist():
-            k = bisect_left(ends, place)
-            ends[k : k + 1] = [place]
-        common = len(ends)
+    aligned = in_order(j)
+    width = min(RUN_WORDS, len(a), len(b))
+    # a run adds the words that the run before it doesn't hold
+    common = min(width + int(np.minimum(np.diff(x[aligned]), width).sum()) for x in (i, j))
     return common / (total - common)
 
 
@@ -112,8 +128,7 @@ def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def compare(left: pa.Array, right: pa.Array) -> pa.Array:
     """Similarities of pairs of texts."""
-    pairs = zip(map(word_runs, word_hashes(left)), map(word_runs, word_hashes(right)))
-    return pa.array([aligned_similarity(a, b) for a, b in pairs], pa.float64())
+    return pa.array(map(aligned_similarity, word_hashes(left), word_hashes(right)), pa.float64())
 
 
 def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,14 +56,40 @@ def test_groups_match_all_pairs(spark):
     assert n.with_groups(frame.limit(0)).collect() == []
 
 
-def test_order_counts():
+def test_aligned_words():
     a, b = np.arange(100, dtype=np.uint64), np.arange(100, 200, dtype=np.uint64)
     assert n.aligned_similarity(a, a) == 1
     assert n.aligned_similarity(np.concatenate([a, b]), np.concatenate([b, a])) == 0
-    assert n.aligned_similarity(a, np.delete(a, 50)) == 0.99
+    assert n.aligned_similarity(a, np.delete(a, 50)) == 99 / 100
+    assert n.aligned_similarity(a[:3], a[:3]) == 1 and n.aligned_similarity(a[:3], a[:4]) == 0
+    changed = a.copy()
+    changed[[20, 60]] = b[:2]
+    assert n.aligned_similarity(a, changed) == 98 / 102
     swapped = a.copy()
-    swapped[[3, 4]] = a[[4, 3]]
-    assert n.aligned_similarity(a, swapped) == 99 / 101
+    swapped[[50, 51]] = a[[51, 50]]
+    assert n.aligned_similarity(a, swapped) == 98 / 102
+
+
+def test_longest_increasing_part():
+    draw = random.Random(8)
+    for _ in range(200):
+        places = np.array(draw.sample(range(20), draw.randint(1, 8)))
+        chosen = n.in_order(places)
+        best = max(k for k in range(1, len(places) + 1) for part in combinations(places.tolist(), k) if list(part) == sorted(part))
+        assert len(chosen) == best and (np.diff(chosen) > 0).all() and (np.diff(places[chosen]) > 0).all()
+
+
+def test_copies_with_one_word_in_twenty_changed(spark):
+    draw = random.Random(5)
+    word = lambda: f"w{draw.randrange(10**9)}"
+    texts = []
+    for _ in range(300):
+        own = [word() for _ in range(400)]
+        texts += [" ".join(own), " ".join(word() if draw.random() < 0.05 else w for w in own)]
+    found = n.with_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    group = {r.doc_id: bytes(r.group_key) for r in found}
+    assert sum(group[k] == group[k + 1] for k in range(0, len(texts), 2)) >= 270
+    assert len({group[k] for k in range(0, len(texts), 2)}) == 300
 
 
 def test_different_short_texts_stay_apart(spark):
