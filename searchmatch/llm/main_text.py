@@ -29,6 +29,7 @@ HIDDEN = frozenset("script style head title template noscript svg iframe object
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog header".split())
 CONTENT_TAGS = frozenset("article main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BOILERPLATE_NAMES = frozenset(
     """ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
     form header login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related
@@ -44,6 +45,10 @@ PAGES = """
 <body><p><a>Skip</a></p><p>+The old mill stands by the river, and nobody has used it for a century.</p><p>+It has two wheels, one of which still turns in spring.</p><p><a>Next</a> <a>Last</a></p><p>Terms</p>
 <body><header><p>The daily paper of the valley, since 1901.</p></header><main><p>+A bridge fell.</p><form><p>Your name, please, and your address.</p></form><p>+No one was hurt, the mayor said on Monday.</p></main><aside>Weather: rain, then sun, then rain.</aside>
 <body><div class="post"><h1>+Soup</h1><p>+Boil water, add salt and leeks, and wait.</p><ul><li>+two leeks</li><li>+salt</li></ul><div class="comments"><p>I liked this soup very much, thank you for it.</p><p>So did I.</p></div></div><div class="ad">Buy pans now, they are cheap.</div>
+<body><h1>+Late frost</h1><p>+Frost came in May.</p><ul><li>+apples</li><li>+early plums</li></ul><p>+Most of the fruit is lost.</p>
+<body><p><a>Home</a> | <a>Archive</a> | <a>Help</a></p><h1>+A short walk</h1><h2>+The way there</h2><p>+Take the bus to the mill.</p><p>+Then walk.</p><ol><li>+Cross the bridge</li><li>+Turn left</li></ol><p>+It takes an hour, or two with children.</p><p><a>Back to top</a></p>
+<body><div><a>Start</a></div><div><a>Maps</a></div><div><h2>+Tide table</h2><div>+High water is at noon today</div><div>+Low water is at six</div></div><div><a>Older</a> <a>Newer</a></div>
+<body><ul><li><a>News</a></li><li><a>Weather</a></li></ul><h3>+Results</h3><table><tr><td>+First</td><td>+the red boat</td></tr><tr><td>+Second</td><td>+the blue boat</td></tr></table><p>+Eight boats took part.</p><ul><li><a>Print</a></li></ul>
 <body><table><tr><td><a>Index</a></td><td>+In the year after the flood, the town moved up the hill, stone by stone.</td></tr></table><div>Contact</div>
 """
 
@@ -55,11 +60,14 @@ class Element:
     depth: int
     boilerplate: bool
     content: bool
+    above: int = 0
 
 
 @dataclass
 class Block:
     container: Element
+    #: Whether the page marks its content, and this isn't in it.
+    outside: bool = False
     link_chars: int = 0
     parts: list[str] = field(default_factory=list)
     text: str = ""
@@ -106,7 +114,7 @@ class BlockParser(HTMLParser):
         # the heading of an article is often in a header of its own
         boilerplate = boilerplate and not content or tag in BOILERPLATE_TAGS and not (tag == "header" and above.content)
         self.count += 1
-        self.stack.append(Element(tag, self.count, above.depth + 1, above.boilerplate or boilerplate, above.content or content))
+        self.stack.append(Element(tag, self.count, above.depth + 1, above.boilerplate or boilerplate, above.content or content, above.number))
 
     def close_to(self, size: int) -> None:
         self.hidden -= sum(e.tag in HIDDEN for e in self.stack[size:])
@@ -125,6 +133,7 @@ class BlockParser(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        self.handle_endtag(tag)
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -139,6 +148,9 @@ def read_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
+    marked = any(b.container.content for b in parser.blocks)
+    for block in parser.blocks:
+        block.outside = marked and not block.container.content
     return parser.blocks
 
 
@@ -151,6 +163,8 @@ def block_features(block: Block) -> list[float]:
         min(1.0, block.link_chars / len(block.text)),
         min(words, 20) / 20,
         float(bool(re.search(r"[.!?,;:]", block.text))),
+        float(block.container.tag in HEADINGS),
+        block.outside * 2.0,
     ]
 
 
@@ -214,7 +228,7 @@ def label_blocks(blocks: list[Block], weights: tuple[float, ...]) -> list[bool]:
         own = block.container
         for other in {k - 1, last_in.get(own.number, -1)} - {-1}:
             near = blocks[other].container
-            apart = 0 if near is own else 1 + abs(near.depth - own.depth)
+            apart = 0 if near is own else (0.5 if near.above == own.above else 1) + abs(near.depth - own.depth)
             alike = near.boilerplate == own.boilerplate and near.content == own.content
             capacities[k][other] = capacities[other][k] = PARTING_COST / (1 + apart) * (1.0 if alike else 0.2)
         last_in[own.number] = k

@@ -17,6 +17,26 @@ PAGES = {
         "It was a long, cold night. Then came day.",
     "<main><header><h1>Title</h1></header><p>Text, and more text.</p><form>Your name: <input></form></main><div class='cookie-notice'>We use cookies, as all do.</div>":
         "Title Text, and more text.",
+    # plain pages, without names that tell content from the rest
+    "<h1>Moving house</h1><p>Pack early.</p><ul><li>boxes</li><li>tape</li></ul><p>Ask your friends for help, and feed them.</p>":
+        "Moving house Pack early. boxes tape Ask your friends for help, and feed them.",
+    "<p><a href='/'>Home</a></p><h2>Owls</h2><p>Owls hunt at night.</p><p>They hear well</p><p><a href='/2'>Next page</a></p>":
+        "Owls Owls hunt at night. They hear well",
+    "<p>Before the picture.</p><svg/><p>After it, the text goes on.</p><iframe src='x'/><p>And on.</p>":
+        "Before the picture. After it, the text goes on. And on.",
+    "<div><a>One</a> <a>Two</a> <a>Three</a></div><div><div>The lake froze over in the first week of the year.</div><div>Children skated</div></div><div><a>Four</a></div>":
+        "The lake froze over in the first week of the year. Children skated",
+    "<table><tr><th>Stop</th><th>Time</th></tr><tr><td>Mill</td><td>nine</td></tr></table><p>Buses leave on time.</p>":
+        "Stop Time Mill nine Buses leave on time.",
+    "<blockquote>Nothing is lost, he said.</blockquote><pre>one  two\nthree</pre><dl><dt>Mill</dt><dd>a place to grind corn</dd></dl>":
+        "Nothing is lost, he said. one two three Mill a place to grind corn",
+    # pages with such names
+    "<div id='header'><h1>The Daily</h1></div><div class='entry'><h2>Storm</h2><p>Trees fell.</p><ul><li>oak</li><li>ash</li></ul></div><div id='footer'>Call us, or write.</div>":
+        "Storm Trees fell. oak ash",
+    "<div class='sidebar'><p>Read more about rivers, lakes and seas here.</p></div><article><svg class='icon'/><p>The river rose.</p><figure><img><figcaption>The bridge on Monday</figcaption></figure></article>":
+        "The river rose. The bridge on Monday",
+    "<header><nav><ul><li><a>A</a></li><li><a>B</a></li></ul></nav></header><main><h1>Bread</h1><p>Flour, water, salt.</p><div class='newsletter'>Get our letters, every week.</div><p>Wait a day.</p></main>":
+        "Bread Flour, water, salt. Wait a day.",
 }
 
 
