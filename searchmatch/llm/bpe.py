@@ -23,6 +23,7 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,10 @@ from pyspark.sql import functions as F
 
 #: How byte-level tokenizers cut text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words that a task remembers before it drops those that it has not met since as many before.
-REMEMBERED_WORDS = 350_000
+#: Memory for the words that a task remembers. Once it is full, those not met since it was last full are dropped.
+REMEMBERED_BYTES = 80_000_000
+#: Bytes that a dictionary needs for an entry beside its key and value.
+ENTRY_BYTES = 100
 DECODED_AT_ONCE = 1 << 16
 
 
@@ -108,10 +111,19 @@ class Encoder(dict):
         super().__init__()
         self.merges = merges
         self.older: dict[str, bytes] = {}
+        self.held = 0
         self.special = merges.special and re.compile("(" + "|".join(map(re.escape, sorted(merges.special, key=len, reverse=True))) + ")")
 
     def __missing__(self, text: str) -> bytes:
-        self[text] = ids = self.older.get(text) or self.words(" " + text)
+        ids = self.older.get(text) or self.words(" " + text)
+        size = getsizeof(text) + getsizeof(ids) + ENTRY_BYTES
+        if self.held + size > REMEMBERED_BYTES:
+            self.older = dict(self)
+            self.clear()
+            self.held = 0
+        if size <= REMEMBERED_BYTES // 1000:
+            self[text] = ids
+            self.held += size
         return ids
 
     def words(self, text: str) -> bytes:
@@ -127,9 +139,6 @@ class Encoder(dict):
 
     def plain(self, text: str) -> bytes:
         """A single space between two other characters always starts a word, so the text can be cut there."""
-        if len(self) > REMEMBERED_WORDS:
-            self.older = dict(self)
-            self.clear()
         first, *rest = text.split(" ")
         if "" in rest or re.search(r"\s ", text):
             return self.words(text)
