@@ -2,6 +2,7 @@
 
 import os
 import random
+from sys import getsizeof
 
 import numpy as np
 import pytest
@@ -44,14 +45,14 @@ def test_ids_that_are_no_whole_text_decode_with_replacement_characters(expected)
 
 
 def test_remembered_words_have_a_bound_in_bytes(expected, monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 200_000)
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 300_000)
     use, draw, most = bpe.Encoder(bpe.tokenizer(bpe.read_tokenizer(PATH))), random.Random(7), 0
     for _ in range(300):
         # made-up paragraphs of Chinese characters without white space, and short words
         text = " ".join("".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(draw.choice([2, 300]))) for _ in range(20))
         assert np.frombuffer(use.encode(text), "<u4").tolist() == expected.encode(text, add_special_tokens=False).ids
-        most = max(most, sum(len(k.encode()) + len(v) for words in (use, use.older) for k, v in words.items()))
-    assert 50_000 < most <= 400_000
+        most = max(most, sum(getsizeof(k) + getsizeof(v) for words in (use, use.older) for k, v in words.items()))
+    assert 100_000 < most <= 600_000
 
 
 def test_lookahead_grows_with_chains_of_merges():
