@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from searchmatch.operators.vocabulary import build_vocabulary, common_tokens, extend_vocabulary, stem_documents, token_occurrences
+from searchmatch.operators.vocabulary import build_vocabulary, common_tokens, extend_vocabulary, look_up_stems, stem_documents, token_occurrences
 
 
 def test_a_dominant_word_is_spread_and_keeps_its_stem(spark):
@@ -34,3 +34,15 @@ def test_only_new_tokens_are_stemmed(spark):
     found = {tuple(r) for r in extend_vocabulary([counts], [known, known]).collect()}
     assert found == {("bolts", "kept", 3), ("screws", "screw", 3)}
     assert {r.stem for r in extend_vocabulary([counts], []).collect()} == {"bolt", "screw"}
+
+
+def test_stems_are_looked_up_without_shuffling_texts(spark):
+    rows = [(1, "Steel bolts, screws", "screws"), (2, None, ""), (3, "the", "running  bolts "), (4, "xq7 screws", None)]
+    docs = spark.createDataFrame(rows, "id long, a string, b string").repartition(2)
+    fields = {"x": "a", "y": "b"}
+    vocabulary = build_vocabulary([token_occurrences(docs, ["a", "b"])]).localCheckpoint()
+    sent = look_up_stems(docs, ["id"], fields, vocabulary)
+    joined = look_up_stems(docs, ["id"], fields, vocabulary, broadcast_words=1)
+    assert sorted(sent.collect()) == sorted(joined.collect())
+    assert {r.id: r.y for r in sent.collect()} == {1: ["screw"], 2: [""], 3: ["run", "", "bolt"], 4: None}
+    assert "SortMergeJoin" not in sent._jdf.queryExecution().toString() and "Aggregate" not in sent._jdf.queryExecution().toString()
