@@ -40,7 +40,7 @@ def test_stems_are_looked_up_without_shuffling_texts(spark):
     rows = [(1, "Steel bolts, screws", "screws"), (2, None, ""), (3, "the", "running  bolts "), (4, "xq7 screws", None)]
     docs = spark.createDataFrame(rows, "id long, a string, b string").repartition(2)
     fields = {"x": "a", "y": "b"}
-    vocabulary = build_vocabulary([token_occurrences(docs, ["a", "b"])]).localCheckpoint()
+    vocabulary = build_vocabulary([token_occurrences(docs, ["a", "b"])])
     sent = look_up_stems(docs, ["id"], fields, vocabulary)
     joined = look_up_stems(docs, ["id"], fields, vocabulary, broadcast_words=1)
     assert sorted(sent.collect()) == sorted(joined.collect())
