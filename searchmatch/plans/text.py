@@ -42,8 +42,7 @@ def stemmed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _attribute_pairs(c) -> DataFrame:
     """(id, product_uid, attr_stems) per pair, a missing attribute text as [""]."""
-    pairs = c.pair_features.select("id", "product_uid")
-    return c._pair_join(pairs, c.pair_attribute_stems.select("product_uid", "attr_stems"))
+    return c.attribute_pairs(c.pair_attribute_stems.select("product_uid", "attr_stems"))
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +107,7 @@ def product_attribute_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute idf fitted over attribute documents (one per product) instead of pairs."""
     c = corpus_for(spark, data_dir)
     docs = c.attribute_stems.where(F.col("attr_stems").isNotNull())
-    tf = weighting.add_term_counts(docs, "attr_stems", "_tf", c.num_buckets)
-    return weighting.fit_idf(tf, "_tf", None, c.num_buckets)
+    return weighting.fit_idf(docs, "attr_stems", None, c.num_buckets)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
