@@ -5,7 +5,9 @@ from pyspark.ml.feature import Word2Vec
 from pyspark.sql import functions as F
 
 from searchmatch.functions.similarity import dense_cosine
+from searchmatch.operators import embedding
 from searchmatch.operators.embedding import add_embedding
+from searchmatch.plans.corpus import Corpus
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
@@ -28,3 +30,26 @@ def test_cosine_stays_within_one(spark):
     rows = spark.range(2000).select(F.array(*(F.rand(i) - 0.5 for i in range(5))).alias("v")).cache()
     most = rows.select(dense_cosine(F.col("v"), F.col("v")).alias("same"), dense_cosine(F.col("v"), F.transform("v", lambda x: -x)).alias("opposite")).agg(F.max("same"), F.min("opposite")).first()
     assert tuple(most) == (1.0, -1.0)
+
+
+def test_pairs_get_the_same_cosines_from_blocks(spark, data_root, monkeypatch):
+    c = Corpus(spark, f"{data_root}/sf0.001")
+    models = dict.fromkeys(("title", "query", "description", "attributes"), c.word_model("description"))
+
+    def cosines():
+        rows = c.embedded_pairs(c.labelled_stems, c.product_texts, None, models).collect()
+        return {(r.id, r.desc_row): (r.cos_title_w, r.cos_desc_w, r.cos_attr_w) for r in rows}
+
+    sent = cosines()
+    monkeypatch.setattr(embedding, "fits_tasks", lambda *_: False)
+    found = cosines()
+    assert len(found) > 1000 and found.keys() == sent.keys()
+    assert all(found[pair] == pytest.approx(sent[pair], abs=1e-6) for pair in sent)
+
+
+def test_joined_embeddings_keep_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, ["a", "b"]), (1, ["a", "b"]), (None, ["b"])], "id bigint, stems array<string>")
+    model = Word2Vec(vectorSize=3, minCount=1, seed=1, inputCol="stems", outputCol="v").fit(docs)
+    for limit in (1 << 20, 0):
+        found = [(r.id, len(r.e), any(r.e)) for r in add_embedding(docs, model, "stems", "e", ["id"], limit).collect()]
+        assert sorted(found, key=str) == [(1, 3, True), (1, 3, True), (None, 3, True)]
